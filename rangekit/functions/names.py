@@ -132,3 +132,10 @@ def whitespace_flags(name) -> dict[str, Column]:
         "outer_space": c.rlike(r"(?U)^\s|\s$"),
         "odd_space": c.rlike(r"(?U)[^\S ]|\s\s"),
     }
+
+
+def distinct_expansions(name) -> Column:
+    """``expand_synonyms`` without repeated names ('A (=A) b' stands for 'A b' once, variant 1)."""
+    arr = expand_synonyms(name)
+    return F.filter(arr, lambda v, i: ~F.array_contains(
+        F.transform(F.slice(arr, 1, i), lambda u: u["name"]), v["name"]) | v["name"].isNull())

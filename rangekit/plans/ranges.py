@@ -20,18 +20,26 @@ SECONDARY_CRS = "EPSG:4326"
 SIMPLIFY_TOLERANCE = 0.01
 
 
+def _extras(extra) -> list[tuple[str, str]]:
+    return [(e, e) if isinstance(e, str) else (e[0], e[1]) for e in extra]
+
+
 def catalogue_records(spark: SparkSession, folder: str, extra_primary=(), extra_secondary=()) -> DataFrame:
     """Records of both catalogues with common column names (replayed secondary rows once).
 
-    Columns: source, shard, row_pos, record_id, raw_name, common_name, geometry, crs, extras.
+    Columns: source, shard, row_pos, record_id, raw_name, common_name, geometry, crs, plus the
+    extras, given as column names or (output name, source column) pairs.
     """
+    xp, xs = _extras(extra_primary), _extras(extra_secondary)
     p = read_primary(spark, folder).select(
         F.lit("primary").alias("source"), "shard", "row_pos", F.col("feature_id").alias("record_id"),
-        F.col("sci_name").alias("raw_name"), "common_name", "geometry", "crs", *extra_primary)
-    s = read_secondary(spark, folder, ["row_pos", "Scientific_Name", "Common_Name", "geometry", *extra_secondary]).select(
+        F.col("sci_name").alias("raw_name"), "common_name", "geometry", "crs",
+        *[F.col(src).alias(out) for out, src in xp])
+    s = read_secondary(spark, folder, ["row_pos", "Scientific_Name", "Common_Name", "geometry",
+                                       *[src for _, src in xs]]).select(
         F.lit("secondary").alias("source"), F.lit(1).alias("shard"), "row_pos", F.col("object_id").alias("record_id"),
         F.col("Scientific_Name").alias("raw_name"), F.col("Common_Name").alias("common_name"), "geometry",
-        F.lit(SECONDARY_CRS).alias("crs"), *extra_secondary)
+        F.lit(SECONDARY_CRS).alias("crs"), *[F.col(src).alias(out) for out, src in xs])
     return p.unionByName(s, allowMissingColumns=True)
 
 
