@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
+_PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 def build_session(master: str | None = None, app_name: str = "rangekit",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -25,6 +29,11 @@ def build_session(master: str | None = None, app_name: str = "rangekit",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    # Python workers import rangekit for the Arrow and pandas stages; on a cluster install the
+    # package on the executors or ship it with --py-files.
+    worker_path = os.pathsep.join(p for p in [_PACKAGE_ROOT, os.environ.get("PYTHONPATH", "")] if p)
+    conf["spark.executorEnv.PYTHONPATH"] = worker_path
+    os.environ["PYTHONPATH"] = worker_path
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
