@@ -73,7 +73,7 @@ SELECT s.row_pos, s.sci_name, p.shard1_pos, p.shard2_pos, p.secondary_pos
 FROM species_master s LEFT JOIN pos p ON p.name = s.sci_name"""
 
 SPECIES_ID_LOOKUP_SQL = """
-SELECT sci_name, min(row_pos) AS master_row, arg_min(species_id, row_pos) AS species_id, count(*) AS rows,
+SELECT sci_name, min(row_pos) AS master_row, first(species_id ORDER BY row_pos) AS species_id, count(*) AS rows,
        coalesce(list_sort(list_distinct(list(species_id) FILTER (WHERE species_id IS NOT NULL))), []) AS ids
 FROM species_master WHERE sci_name IS NOT NULL GROUP BY sci_name"""
 
