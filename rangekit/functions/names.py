@@ -139,3 +139,30 @@ def distinct_expansions(name) -> Column:
     arr = expand_synonyms(name)
     return F.filter(arr, lambda v, i: ~F.array_contains(
         F.transform(F.slice(arr, 1, i), lambda u: u["name"]), v["name"]) | v["name"].isNull())
+
+
+def fold(name) -> Column:
+    """Comparison form for spelling suggestions: Unicode whitespace trimmed, lower-cased."""
+    return F.lower(F.regexp_replace(_col(name), r"(?U)^\s+|\s+$", ""))
+
+
+def _drop_each(texts: Column) -> Column:
+    """Every string made by deleting one character (code point) from one of ``texts``."""
+    return F.flatten(F.transform(texts, lambda s: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(s), F.lit(1))),
+        lambda i: F.concat(s.substr(F.lit(1), i - 1), s.substr(i + 1, F.length(s))))))
+
+
+def deletion_keys(text, max_deletions: int = 2) -> Column:
+    """Distinct strings left after deleting up to ``max_deletions`` characters, the text included.
+
+    Two strings within ``max_deletions`` edits (insertions, deletions, substitutions) of each
+    other always share a key, so an equi-join on these keys finds every close pair without
+    comparing all pairs.
+    """
+    level = F.array(_col(text))
+    keys = level
+    for _ in range(max_deletions):
+        level = F.array_distinct(_drop_each(level))
+        keys = F.concat(keys, level)
+    return F.array_distinct(keys)

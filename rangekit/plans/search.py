@@ -7,10 +7,10 @@ shuffle whose size is the number of distinct names, and only then joined to the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rangekit.functions.names import normal_form, short_name, whitespace_flags
+from rangekit.functions.names import deletion_keys, fold, normal_form, short_name, whitespace_flags
 from rangekit.operators.matching import catalogue_names, species_lookup
 from rangekit.operators.positions import ordinal
 from rangekit.sources.tables import read_master
@@ -316,3 +316,32 @@ def short_only_matches(spark: SparkSession, folder: str) -> DataFrame:
              .agg(F.array_sort(F.collect_set("name")).alias("candidates")))
     return rows.join(cands, (rows["source"] == cands["source"]) & (rows["short_name"] == cands["_short"])).select(
         "row_pos", rows["source"], "sci_name", "short_name", "candidates")
+
+
+SUGGESTION_DISTANCE = 2
+
+
+def name_match_suggestions(spark: SparkSession, folder: str, max_distance: int = SUGGESTION_DISTANCE) -> DataFrame:
+    """Catalogue names within ``max_distance`` edits of each unmatched master name.
+
+    Both sides are compared in folded form (trimmed, lower case).  Candidate pairs come from an
+    equi-join on deletion keys, so only pairs that can be close are ever formed; Spark's
+    ``levenshtein`` then gives the exact distance.  Names equal after folding (distance 0) are
+    the business of ``near_miss_names`` and are left out here.
+    """
+    missed = unmatched_species(spark, folder).withColumn("_fold", fold("sci_name"))
+    names = (catalogue_names(spark, folder).where(F.col("name").isNotNull())
+             .groupBy("name").agg(F.array_sort(F.collect_set("source")).alias("sources"))
+             .withColumn("_cfold", fold("name")))
+    wanted_keys = (missed.select("_fold").distinct()
+                   .select("_fold", F.explode(deletion_keys("_fold", max_distance)).alias("_key")))
+    name_keys = (names.select("_cfold").distinct()
+                 .select("_cfold", F.explode(deletion_keys("_cfold", max_distance)).alias("_key")))
+    pairs = (wanted_keys.join(name_keys, "_key").select("_fold", "_cfold").distinct()
+             .withColumn("distance", F.levenshtein("_fold", "_cfold", max_distance))
+             .where((F.col("distance") >= 1) & (F.col("distance") <= max_distance)))
+    out = (missed.join(pairs, "_fold").join(names, "_cfold")
+           .select("row_pos", "sci_name", F.col("name").alias("suggestion"),
+                   F.col("distance").cast("int").alias("distance"), "sources"))
+    by_row = Window.partitionBy("row_pos").orderBy("distance", "suggestion")
+    return out.withColumn("rank", F.dense_rank().over(by_row).cast("int"))
