@@ -121,3 +121,14 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "false")
             .load(folder).select(F.col("path"), F.col("length"),
                                  F.col("modificationTime").alias("modified_at")))
+
+
+def stream_pattern(path: str) -> str:
+    """A path the streaming file source accepts for ``path``.
+
+    The file source streams a folder or a glob pattern, not a single file; a file path is turned
+    into a pattern that matches exactly that file (its last character as a one-letter class).
+    """
+    if path.endswith("/") or "." not in path.rsplit("/", 1)[-1]:
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
