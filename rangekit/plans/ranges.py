@@ -14,6 +14,7 @@ from rangekit.functions.geometry import bbox, has_shape, is_empty
 from rangekit.functions.names import expand_synonyms
 from rangekit.operators.overlay import dissolve, union_areas
 from rangekit.operators.rings import audit_batches, simplify_batches_fn
+from rangekit.operators.upsert import upsert_by_key
 from rangekit.sources.tables import GEOMETRY, read_master, read_primary, read_secondary
 
 SECONDARY_CRS = "EPSG:4326"
@@ -167,3 +168,30 @@ def range_overlap_between_sources(spark: SparkSession, folder: str) -> DataFrame
         F.coalesce("area_both", F.lit(0.0)).alias("area_shared"), F.coalesce("area", F.lit(0.0)).alias("_union"))
     return out.select("sci_name", "area_primary", "area_secondary", "area_shared",
                       F.when(F.col("_union") > 0, F.col("area_shared") / F.col("_union")).alias("overlap"))
+
+
+RANGE_KEYS = ["source", "sci_name"]
+RANGE_COLUMNS = ["source", "sci_name", "records", "nonempty", "area", "geometry"]
+
+
+def dissolve_records(recs: DataFrame) -> DataFrame:
+    """Dissolve species records (``species_records`` rows) into ``RANGE_COLUMNS``."""
+    merged = dissolve(recs.where(has_shape("geometry")).select(*RANGE_KEYS, "geometry"), RANGE_KEYS)
+    out = _species_counts(recs).join(merged, RANGE_KEYS, "left")
+    return out.select(*RANGE_KEYS, "records", "nonempty",
+                      F.coalesce("area", F.lit(0.0)).alias("area"),
+                      F.coalesce("geometry", F.array().cast(GEOMETRY)).alias("geometry"))
+
+
+def refresh_primary_ranges(spark: SparkSession, folder: str, existing: DataFrame, since) -> DataFrame:
+    """Bring a primary range table up to date with the features edited after ``since``.
+
+    Only species with at least one feature edited after ``since`` are dissolved again, from all
+    their current features; they replace their old rows and every other species keeps its row.
+    The result has ``RANGE_COLUMNS`` plus ``change`` (see ``upsert_by_key``).
+    """
+    recs = species_records(catalogue_records(spark, folder, extra_primary=["edited_at"]).where(
+        F.col("source") == "primary"))
+    touched = recs.where(F.col("edited_at") > F.lit(since)).select(*RANGE_KEYS).distinct()
+    fresh = dissolve_records(recs.join(touched, RANGE_KEYS, "left_semi"))
+    return upsert_by_key(existing.select(*RANGE_COLUMNS), fresh, RANGE_KEYS, ["records", "nonempty", "area", "geometry"])
