@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from rangekit.functions.geometry import bbox, has_shape, is_empty
 from rangekit.functions.names import expand_synonyms
+from rangekit.operators.components import part_components
 from rangekit.operators.overlay import dissolve, union_areas
 from rangekit.operators.rings import audit_batches, simplify_batches_fn
 from rangekit.operators.upsert import upsert_by_key
@@ -195,3 +196,10 @@ def refresh_primary_ranges(spark: SparkSession, folder: str, existing: DataFrame
     touched = recs.where(F.col("edited_at") > F.lit(since)).select(*RANGE_KEYS).distinct()
     fresh = dissolve_records(recs.join(touched, RANGE_KEYS, "left_semi"))
     return upsert_by_key(existing.select(*RANGE_COLUMNS), fresh, RANGE_KEYS, ["records", "nonempty", "area", "geometry"])
+
+
+def range_part_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Separate pieces of each species' merged range: groups of records linked through touching
+    or overlapping shapes, with the size of the biggest group."""
+    recs = species_records(catalogue_records(spark, folder)).where(has_shape("geometry"))
+    return part_components(recs.select(*RANGE_KEYS, "record_id", "geometry"), RANGE_KEYS)
