@@ -107,3 +107,83 @@ FROM (SELECT *, max(edited_at) OVER (PARTITION BY shard ORDER BY row_pos
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
       FROM range_primary) t
 WHERE edited_at IS NOT NULL AND edited_at < high_mark"""
+
+# Records of both catalogues with geometry (replayed secondary rows once) and their distinct
+# expanded names: recs(source, shard, record_id, row_pos, raw, geometry), names(source, record_id, variant, name).
+RECORDS_CTE = f"""
+recs AS (
+  SELECT 'primary' AS source, shard, feature_id AS record_id, row_pos, sci_name AS raw, geometry FROM range_primary
+  UNION ALL
+  SELECT 'secondary', 1, object_id, any_value(row_pos), any_value(Scientific_Name), any_value(geometry)
+  FROM range_secondary GROUP BY object_id
+), variants AS (
+  SELECT source, record_id, 1 AS variant, raw,
+         CASE WHEN regexp_matches(raw, '{_SYN}')
+              THEN split_part(raw, ' ', 1) || ' ' || regexp_extract(raw, '([^ ]*)$', 1) ELSE raw END AS name
+  FROM recs
+  UNION ALL
+  SELECT source, record_id, 2, raw, regexp_extract(raw, '{_SYN}', 1) || ' ' || regexp_extract(raw, '([^ ]*)$', 1)
+  FROM recs WHERE regexp_matches(raw, '{_SYN}')
+), names AS (
+  SELECT DISTINCT source, record_id, name FROM variants WHERE name IS NOT NULL
+), pts AS (
+  SELECT source, record_id, raw, geometry,
+         list_transform(flatten(flatten(coalesce(geometry, []))), lambda p: p.x) AS xs,
+         list_transform(flatten(flatten(coalesce(geometry, []))), lambda p: p.y) AS ys
+  FROM recs
+)"""
+
+EXPANDED_CATALOGUE_NAMES_SQL = f"""WITH {RECORDS_CTE}
+SELECT source, record_id, variant, name, raw AS raw_name FROM variants"""
+
+SYNONYM_PAIRS_SQL = f"""WITH {RECORDS_CTE}
+SELECT a.source, a.name AS current_name, b.name AS former_name, count(*) AS records
+FROM variants a JOIN variants b ON a.source = b.source AND a.record_id = b.record_id AND a.variant = 1 AND b.variant = 2
+GROUP BY 1, 2, 3"""
+
+CROSS_CATALOGUE_SPECIES_SQL = f"""WITH {RECORDS_CTE}, m AS (
+  SELECT sci_name, count(*) AS master_rows FROM species_master WHERE sci_name IS NOT NULL GROUP BY sci_name
+), c AS (
+  SELECT name, count(*) FILTER (WHERE source = 'primary') AS p, count(*) FILTER (WHERE source = 'secondary') AS s
+  FROM names GROUP BY name
+)
+SELECT m.sci_name, m.master_rows, c.p AS primary_records, c.s AS secondary_records, c.p > 0 AND c.s > 0 AS in_both
+FROM m JOIN c ON c.name = m.sci_name"""
+
+CATALOGUE_SPECIES_LIST_SQL = f"""WITH {RECORDS_CTE}, per AS (
+  SELECT source, raw AS sci_name,
+         arg_min(shard, (shard, row_pos)) AS first_shard, arg_min(row_pos, (shard, row_pos)) AS first_row,
+         count(*) AS records, count(*) FILTER (WHERE len(geometry) = 0) AS empty,
+         count(*) FILTER (WHERE geometry IS NULL) AS missing
+  FROM recs WHERE raw IS NOT NULL GROUP BY source, raw
+)
+SELECT source, sci_name, first_shard, first_row,
+       row_number() OVER (PARTITION BY source ORDER BY first_shard, first_row) AS "order", records, empty, missing
+FROM per"""
+
+TOP_SPECIES_BY_PIECES_SQL = f"""WITH {RECORDS_CTE}, tot AS (
+  SELECT source, count(*) AS n FROM recs GROUP BY source
+), per AS (
+  SELECT source, raw AS sci_name, count(*) AS records, sum(len(xs)) AS vertices FROM pts
+  WHERE raw IS NOT NULL GROUP BY source, raw
+), ranked AS (
+  SELECT per.*, row_number() OVER (PARTITION BY source ORDER BY records DESC, sci_name) AS rank FROM per
+)
+SELECT r.source, r.rank, r.sci_name, r.records, r.records / t.n AS share, r.vertices
+FROM ranked r JOIN tot t USING (source) WHERE r.rank <= 10"""
+
+LAYER_EXTENT_SQL = f"""WITH {RECORDS_CTE}
+SELECT source, count(*) AS records, count(*) FILTER (WHERE len(geometry) = 0) AS empty,
+       count(*) FILTER (WHERE geometry IS NULL) AS missing,
+       min(list_min(xs)) AS xmin, min(list_min(ys)) AS ymin, max(list_max(xs)) AS xmax, max(list_max(ys)) AS ymax
+FROM pts GROUP BY source"""
+
+SPECIES_EXTENT_SQL = f"""WITH {RECORDS_CTE}
+SELECT n.source, n.name AS sci_name,
+       min(list_min(xs)) AS xmin, min(list_min(ys)) AS ymin, max(list_max(xs)) AS xmax, max(list_max(ys)) AS ymax
+FROM names n JOIN pts p USING (source, record_id) GROUP BY n.source, n.name"""
+
+EMPTY_GEOMETRY_SPECIES_SQL = f"""WITH {RECORDS_CTE}
+SELECT n.source, n.name AS sci_name, count(*) AS records, count(*) FILTER (WHERE p.geometry IS NULL) AS missing
+FROM names n JOIN pts p USING (source, record_id) GROUP BY n.source, n.name
+HAVING count(*) FILTER (WHERE len(p.geometry) > 0) = 0"""
