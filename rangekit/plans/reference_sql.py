@@ -187,3 +187,65 @@ EMPTY_GEOMETRY_SPECIES_SQL = f"""WITH {RECORDS_CTE}
 SELECT n.source, n.name AS sci_name, count(*) AS records, count(*) FILTER (WHERE p.geometry IS NULL) AS missing
 FROM names n JOIN pts p USING (source, record_id) GROUP BY n.source, n.name
 HAVING count(*) FILTER (WHERE len(p.geometry) > 0) = 0"""
+
+# Records with their common names (replayed secondary rows once).
+COMMON_CTE = """
+crec AS (
+  SELECT 'primary' AS source, feature_id AS record_id, sci_name AS raw, common_name FROM range_primary
+  UNION ALL
+  SELECT 'secondary', object_id, any_value(Scientific_Name), any_value(Common_Name) FROM range_secondary GROUP BY object_id
+)"""
+
+
+def _fold(col: str) -> str:
+    return f"lower(trim(regexp_replace({col}, '[{_WS}]+', ' ', 'g')))"
+
+
+REPEATED_COMMON_NAMES_SQL = f"""WITH {COMMON_CTE}
+SELECT source, common_name, count(*) AS records, count(DISTINCT raw) AS species,
+       coalesce(list_sort(list_distinct(list(raw) FILTER (WHERE raw IS NOT NULL))), []) AS names
+FROM crec GROUP BY source, common_name HAVING count(*) >= 2"""
+
+COMMON_NAME_CONFLICTS_SQL = f"""WITH {COMMON_CTE}
+SELECT source, raw AS sci_name,
+       list_sort(list_distinct(list(common_name) FILTER (WHERE common_name IS NOT NULL))) AS variants,
+       count(DISTINCT {_fold('common_name')}) AS folded, bool_or(common_name IS NULL) AS has_null
+FROM crec WHERE raw IS NOT NULL GROUP BY source, raw HAVING count(DISTINCT common_name) >= 2"""
+
+SHARED_SHORT_NAMES_SQL = f"""
+SELECT short_name, list_sort(list_distinct(list(sci_name))) AS names, count(*) AS rows, min(row_pos) AS first_row
+FROM (SELECT row_pos, sci_name, {_short('sci_name')} AS short_name FROM species_master WHERE sci_name IS NOT NULL) t
+WHERE short_name IS NOT NULL GROUP BY short_name HAVING count(DISTINCT sci_name) >= 2"""
+
+DUPLICATE_MASTER_NAMES_SQL = f"""
+SELECT name_key, list_sort(list(row_pos)) AS rows, list_sort(list_distinct(list(sci_name))) AS variants,
+       coalesce(list_sort(list_distinct(list(species_id) FILTER (WHERE species_id IS NOT NULL))), []) AS ids
+FROM (SELECT row_pos, sci_name, species_id, nullif({_fold('sci_name')}, '') AS name_key FROM species_master) t
+WHERE name_key IS NOT NULL GROUP BY name_key HAVING count(*) >= 2"""
+
+MATCHED_PAIRS_SQL = f"""WITH {EXPANDED_NAMES_CTE}, keys AS (
+  SELECT DISTINCT CASE WHEN source = 'primary' THEN 'primary' || shard ELSE 'secondary' END AS list_source, name
+  FROM exp WHERE name IS NOT NULL
+), lists AS (
+  SELECT k.list_source, s.row_pos AS list_row, s.sci_name FROM species_master s JOIN keys k ON k.name = s.sci_name
+)
+SELECT s.row_pos, s.sci_name, l.list_source, l.list_row FROM species_master s JOIN lists l ON l.sci_name = s.sci_name"""
+
+INCOMPLETE_EXPORTS_SQL = r"""
+WITH f AS (
+  SELECT substr(path, length('file:/data/ranges/exported/') + 1) AS name, length FROM done_listing
+  WHERE starts_with(path, 'file:/data/ranges/exported/')
+), g AS (
+  SELECT length, regexp_extract(name, '^(.*)\.[^.]*$', 1) AS stem, regexp_extract(name, '\.([^.]*)$', 1) AS ext
+  FROM f WHERE name NOT LIKE '%/%' AND name LIKE '%.%'
+)
+SELECT stem, list_sort(list_distinct(list(ext))) AS present, sum(length) AS bytes FROM g GROUP BY stem
+HAVING bool_or(ext IN ('shx', 'dbf', 'prj', 'cpg')) AND NOT bool_or(ext = 'shp')"""
+
+SYNONYM_ONLY_MATCHES_SQL = f"""WITH {EXPANDED_NAMES_CTE}, e AS (
+  SELECT source, name, min(raw) AS raw_name FROM exp WHERE name IS NOT NULL GROUP BY source, name
+), r AS (
+  SELECT DISTINCT source, raw FROM cat WHERE raw IS NOT NULL
+)
+SELECT s.row_pos, e.source, s.sci_name, e.raw_name FROM species_master s JOIN e ON e.name = s.sci_name
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.source = e.source AND r.raw = s.sci_name)"""
