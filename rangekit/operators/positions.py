@@ -1,9 +1,14 @@
 """Dense 1-based positions over a global order, computed without a single-partition window.
 
-``Window.orderBy(...)`` with no partition moves every row into one task.  Here the rows are
-range-partitioned and sorted, each row gets its index inside its sorted partition, and a small
-table of per-partition counts (one row per partition, or per group and partition) turns those
-indices into global ones.  The sort and its exchange are shared by both branches.
+``Window.orderBy(...)`` with no partition moves every row into one task.  Here each row gets a
+*bucket*: the number of boundary keys below its sort key, where the boundaries are quantiles of
+a small seeded sample of the keys (a few thousand at most, collected once).  Buckets are
+ordered like the keys, so a position is the row's ``row_number`` inside its bucket plus the rows
+of all earlier buckets, taken from a table with one row per bucket (or per group and bucket).
+A hot group spreads over many buckets because the boundaries are quantiles of (group, order).
+
+The bucket is a pure function of the data and the fixed boundaries, so every branch of the
+plan that recomputes it agrees, however Catalyst prunes or adaptive execution re-partitions.
 """
 
 from __future__ import annotations
@@ -13,61 +18,77 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
+SAMPLES_PER_BUCKET = 20
+MAX_BUCKETS = 200
 
 
 def _as_cols(cols: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _with_bucket(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
+    spark = df.sparkSession
+    buckets = min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keyed = df.withColumn("_key", F.struct(*sort_cols))
+    if buckets <= 1:
+        return keyed.withColumn("_bucket", F.lit(0)).drop("_key")
+    total = df.count()
+    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(total, 1))
+    sample = [r._key for r in keyed.select("_key").sample(False, fraction, seed=17).orderBy("_key").collect()]
+    if len(sample) < 2:
+        return keyed.withColumn("_bucket", F.lit(0)).drop("_key")
+    step = len(sample) / buckets
+    bounds = []
+    for i in range(1, buckets):
+        b = sample[min(len(sample) - 1, int(i * step))]
+        if not bounds or b != bounds[-1]:
+            bounds.append(b)
+    key_type = keyed.schema["_key"].dataType
+    def literal(b) -> Column:
+        return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
+
+    bucket = sum((F.col("_key") > literal(b)).cast("int") for b in bounds)
+    return keyed.withColumn("_bucket", bucket).drop("_key")
+
+
 def ordinal(df: DataFrame, order: Sequence, partition_by: Sequence[str] = (), name: str = "pos") -> DataFrame:
     """Add ``name``: 1-based position of each row by ``order`` within its ``partition_by`` group.
 
     ``order`` should make rows unique within a group; ties get distinct but arbitrary positions.
     """
     groups = list(partition_by)
-    sort_cols = _as_cols(groups) + _as_cols(order)
-    t = (df.orderBy(*sort_cols)
-         .withColumn("_mid", F.monotonically_increasing_id())
-         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))))
-    if not groups:
-        counts = t.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-        # One row per partition: a bounded table, safe to broadcast.
-        offsets = counts.select(
-            "_part",
-            F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                       F.lit(0)).alias("_before"))
-        out = t.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_before") + F.col("_idx") + 1)
-        return out.drop("_mid", "_part", "_idx", "_before")
-    keyed = t.withColumn("_gkey", F.struct(*[F.col(g) for g in groups]))
-    counts = keyed.groupBy("_gkey", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
-    w = Window.partitionBy("_gkey").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_gkey", "_part", "_first",
-                            F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
-    out = (keyed.join(offsets, ["_gkey", "_part"])
-           .withColumn(name, F.col("_before") + F.col("_idx") - F.col("_first") + 1))
-    return out.drop("_mid", "_part", "_idx", "_before", "_first", "_gkey")
+    t = _with_bucket(df, _as_cols(groups) + _as_cols(order))
+    local = Window.partitionBy("_bucket", *groups).orderBy(*_as_cols(order))
+    t = t.withColumn("_idx", F.row_number().over(local))
+    counts = t.groupBy("_bucket", *groups).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_bucket", *groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    if groups:
+        cond = [t[g].eqNullSafe(offsets[g]) for g in groups] + [t["_bucket"] == offsets["_bucket"]]
+        out = t.join(offsets, cond).drop(*[offsets[g] for g in groups]).drop(offsets["_bucket"])
+    else:
+        # One row per bucket: a bounded table, safe to broadcast.
+        out = t.join(F.broadcast(offsets), "_bucket")
+    return out.withColumn(name, F.col("_before") + F.col("_idx")).drop("_bucket", "_idx", "_before")
 
 
 def prior_max(df: DataFrame, value: str, order: Sequence, partition_by: Sequence[str] = (),
               name: str = "prior_max") -> DataFrame:
     """Add ``name``: the largest ``value`` over rows strictly before each row in ``order``.
 
-    A two-level scan: rows are range-partitioned and sorted, a window runs inside each range
-    (bounded groups), and a small table of per-range maxima carries the mark across ranges.
-    Nulls are ignored; the first row of a group gets null.
+    A window runs inside each (group, bucket), and a small table of per-bucket maxima carries
+    the mark across buckets.  Nulls are ignored; the first row of a group gets null.
     """
     groups = list(partition_by)
-    t = df.orderBy(*(_as_cols(groups) + _as_cols(order))).withColumn("_part", F.spark_partition_id())
-    local = Window.partitionBy(*groups, "_part").orderBy(*_as_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    t = _with_bucket(df, _as_cols(groups) + _as_cols(order))
+    local = Window.partitionBy(*groups, "_bucket").orderBy(*_as_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
     t = t.withColumn("_local", F.max(value).over(local))
-    per_part = t.groupBy(*groups, "_part").agg(F.max(value).alias("_pmax"))
-    carry = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    per_part = per_part.select(*groups, "_part", F.max("_pmax").over(carry).alias("_carry"))
+    per_bucket = t.groupBy(*groups, "_bucket").agg(F.max(value).alias("_bmax"))
+    carry = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(*groups, "_bucket", F.max("_bmax").over(carry).alias("_carry"))
     if groups:
-        cond = [t[g].eqNullSafe(per_part[g]) for g in groups] + [t["_part"] == per_part["_part"]]
-        out = t.join(per_part, cond, "left").drop(*[per_part[g] for g in groups]).drop(per_part["_part"])
+        cond = [t[g].eqNullSafe(per_bucket[g]) for g in groups] + [t["_bucket"] == per_bucket["_bucket"]]
+        out = t.join(per_bucket, cond, "left").drop(*[per_bucket[g] for g in groups]).drop(per_bucket["_bucket"])
     else:
-        out = t.join(F.broadcast(per_part), "_part", "left")
-    return out.withColumn(name, F.greatest("_local", "_carry")).drop("_part", "_local", "_carry")
+        out = t.join(F.broadcast(per_bucket), "_bucket", "left")
+    return out.withColumn(name, F.greatest("_local", "_carry")).drop("_bucket", "_local", "_carry")

@@ -249,3 +249,73 @@ SYNONYM_ONLY_MATCHES_SQL = f"""WITH {EXPANDED_NAMES_CTE}, e AS (
 )
 SELECT s.row_pos, e.source, s.sci_name, e.raw_name FROM species_master s JOIN e ON e.name = s.sci_name
 WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.source = e.source AND r.raw = s.sci_name)"""
+
+FULL_NAME_MATCH_REPORT_SQL = f"""WITH {EXPANDED_NAMES_CTE}, keys AS (
+  SELECT DISTINCT source, shard, name FROM exp WHERE name IS NOT NULL
+), entries AS (
+  SELECT k.source, k.shard, s.row_pos, s.sci_name FROM species_master s JOIN keys k ON k.name = s.sci_name
+), p AS (
+  SELECT row_number() OVER (ORDER BY shard, row_pos) AS pos, sci_name FROM entries WHERE source = 'primary'
+), q AS (
+  SELECT row_number() OVER (ORDER BY row_pos) AS pos, sci_name FROM entries WHERE source = 'secondary'
+), r AS (
+  SELECT range + 1 AS pos FROM range((SELECT greatest((SELECT count(*) FROM species_master),
+                                                      (SELECT count(*) FROM p), (SELECT count(*) FROM q))))
+)
+SELECT r.pos, p.sci_name AS "primary", q.sci_name AS secondary FROM r LEFT JOIN p USING (pos) LEFT JOIN q USING (pos)"""
+
+SHARD_MATCH_LISTS_SQL = f"""WITH {EXPANDED_NAMES_CTE}, keys AS (
+  SELECT DISTINCT source, shard, 'full' AS kind, name AS key FROM exp WHERE name IS NOT NULL
+  UNION
+  SELECT DISTINCT source, shard, 'short', {_short('name')} FROM exp WHERE {_short('name')} IS NOT NULL
+), vals AS (
+  SELECT row_pos, 'full' AS kind, sci_name AS v FROM species_master WHERE sci_name IS NOT NULL
+  UNION ALL
+  SELECT row_pos, 'short', {_short('sci_name')} FROM species_master WHERE {_short('sci_name')} IS NOT NULL
+)
+SELECT k.source, k.shard, k.kind, v.row_pos, v.v AS name,
+       row_number() OVER (PARTITION BY k.source, k.shard, k.kind ORDER BY v.row_pos) AS pos
+FROM vals v JOIN keys k ON k.kind = v.kind AND k.key = v.v"""
+
+LOAD_MASTER_LIST_SQL = f"""
+SELECT row_pos, common_name, sci_name, species_id, sci_name IS NOT NULL AS named, {_short('sci_name')} AS short_name,
+       CASE WHEN sci_name IS NOT NULL
+            THEN CAST(row_number() OVER (PARTITION BY sci_name ORDER BY row_pos) AS INTEGER) END AS dup_rank
+FROM species_master"""
+
+NEAR_MISS_NAMES_SQL = f"""WITH {EXPANDED_NAMES_CTE}, en AS (
+  SELECT DISTINCT source, name, nullif({_fold('name')}, '') AS nk FROM exp WHERE name IS NOT NULL
+), miss AS (
+  SELECT row_pos, sci_name, nullif({_fold('sci_name')}, '') AS nk FROM flags WHERE NOT primary_full AND NOT secondary_full
+)
+SELECT m.row_pos, e.source, m.sci_name, list_sort(list(e.name)) AS candidates
+FROM miss m JOIN en e ON e.nk = m.nk GROUP BY m.row_pos, e.source, m.sci_name"""
+
+SHORT_ONLY_MATCHES_SQL = f"""WITH {EXPANDED_NAMES_CTE}, es AS (
+  SELECT DISTINCT source, name, {_short('name')} AS sk FROM exp WHERE name IS NOT NULL
+)
+SELECT m.row_pos, e.source, m.sci_name, m.short_name, list_sort(list(e.name)) AS candidates
+FROM m JOIN es e ON e.sk = m.short_name
+WHERE NOT EXISTS (SELECT 1 FROM es f WHERE f.source = e.source AND f.name = m.sci_name)
+GROUP BY m.row_pos, e.source, m.sci_name, m.short_name"""
+
+SPECIES_FIRST_ATTRIBUTES_SQL = f"""WITH arec AS (
+  SELECT 'primary' AS source, shard, row_pos, feature_id AS record_id, sci_name AS raw, common_name,
+         listing_status AS status, pop_desc AS population, lead_office AS office,
+         coalesce(len(geometry) > 0, false) AS shaped FROM range_primary
+  UNION ALL
+  SELECT DISTINCT 'secondary', 1, row_pos, object_id, Scientific_Name, Common_Name, ESA_Listing_Status,
+         Distinct_Population_Segment_, Office_Name, coalesce(len(geometry) > 0, false) FROM range_secondary
+), av AS (
+  SELECT *, CASE WHEN regexp_matches(raw, '{_SYN}')
+                 THEN split_part(raw, ' ', 1) || ' ' || regexp_extract(raw, '([^ ]*)$', 1) ELSE raw END AS name
+  FROM arec
+  UNION ALL
+  SELECT *, regexp_extract(raw, '{_SYN}', 1) || ' ' || regexp_extract(raw, '([^ ]*)$', 1)
+  FROM arec WHERE regexp_matches(raw, '{_SYN}')
+)
+SELECT source, name AS sci_name, record_id, common_name, status, population, office FROM (
+  SELECT *, row_number() OVER (PARTITION BY source, name
+                               ORDER BY CASE WHEN source = 'secondary' AND NOT shaped THEN 1 ELSE 0 END, shard, row_pos) AS r
+  FROM av WHERE name IS NOT NULL) t
+WHERE r = 1"""
