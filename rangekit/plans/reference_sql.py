@@ -319,3 +319,52 @@ SELECT source, name AS sci_name, record_id, common_name, status, population, off
                                ORDER BY CASE WHEN source = 'secondary' AND NOT shaped THEN 1 ELSE 0 END, shard, row_pos) AS r
   FROM av WHERE name IS NOT NULL) t
 WHERE r = 1"""
+
+
+def _variants(select: str, table: str, raw: str) -> str:
+    """Both expanded variants of ``raw`` for each row of ``table`` (``select`` lists the kept columns)."""
+    return f"""
+  SELECT {select}, 1 AS variant, CASE WHEN regexp_matches({raw}, '{_SYN}')
+         THEN split_part({raw}, ' ', 1) || ' ' || regexp_extract({raw}, '([^ ]*)$', 1) ELSE {raw} END AS name
+  FROM {table}
+  UNION ALL
+  SELECT {select}, 2, regexp_extract({raw}, '{_SYN}', 1) || ' ' || regexp_extract({raw}, '([^ ]*)$', 1)
+  FROM {table} WHERE regexp_matches({raw}, '{_SYN}')"""
+
+
+MATCHED_PRIMARY_FEATURES_SQL = f"""WITH pv AS ({_variants('feature_id, shard, row_pos, sci_name, common_name', 'range_primary', 'sci_name')}
+), hit AS (
+  SELECT feature_id, name, min(variant) AS variant FROM pv
+  WHERE name IN (SELECT sci_name FROM species_master WHERE sci_name IS NOT NULL) GROUP BY feature_id, name
+)
+SELECT p.feature_id, p.shard, p.row_pos, h.name AS sci_name, p.sci_name AS raw_name, p.common_name,
+       row_number() OVER (ORDER BY p.shard, p.row_pos, h.variant) AS seq
+FROM hit h JOIN range_primary p USING (feature_id)"""
+
+MATCHED_SECONDARY_FEATURES_SQL = f"""WITH sec AS (
+  SELECT DISTINCT object_id, row_pos, Scientific_Name, Common_Name, coalesce(len(geometry) = 0, true) AS empty
+  FROM range_secondary
+), sv AS ({_variants('object_id, row_pos, Scientific_Name, Common_Name, empty', 'sec', 'Scientific_Name')}
+), pv AS ({_variants('feature_id', 'range_primary', 'sci_name')}
+), wanted AS (
+  SELECT DISTINCT sci_name FROM species_master WHERE sci_name IS NOT NULL
+    AND sci_name IN (SELECT name FROM sv) AND sci_name NOT IN (SELECT name FROM pv WHERE name IS NOT NULL)
+), hit AS (
+  SELECT object_id, row_pos, Scientific_Name, Common_Name, empty, name, min(variant) AS variant FROM sv
+  WHERE name IN (SELECT sci_name FROM wanted) GROUP BY ALL
+)
+SELECT object_id, row_pos, name AS Scientific_Name, Scientific_Name AS raw_name, Common_Name, empty,
+       row_number() OVER (ORDER BY row_pos, variant) AS seq
+FROM hit"""
+
+# The attributes that should be the same on every piece of a secondary species.
+SPECIES_WIDE_ATTRIBUTES = ["Common_Name", "ESA_Listing_Status", "Taxonomic_Serial_Number", "Lead_Agency",
+                           "Office_Name", "Region_Name", "Species_Group", "Taxonomic_Family"]
+
+SECONDARY_ATTRIBUTE_CONFLICTS_SQL = "WITH sec AS (SELECT DISTINCT * EXCLUDE (geometry) FROM range_secondary), vals AS (" + \
+    "\n  UNION ALL\n".join(
+        f"  SELECT DISTINCT Scientific_Name AS sci_name, '{a}' AS attribute, CAST({a} AS VARCHAR) AS value "
+        f"FROM sec WHERE Scientific_Name IS NOT NULL" for a in SPECIES_WIDE_ATTRIBUTES) + """
+)
+SELECT sci_name, attribute, count(*) AS distinct_values, list(value ORDER BY value ASC NULLS FIRST) AS "values"
+FROM vals GROUP BY sci_name, attribute HAVING count(*) >= 2"""
