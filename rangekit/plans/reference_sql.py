@@ -368,3 +368,27 @@ SECONDARY_ATTRIBUTE_CONFLICTS_SQL = "WITH sec AS (SELECT DISTINCT * EXCLUDE (geo
 )
 SELECT sci_name, attribute, count(*) AS distinct_values, list(value ORDER BY value ASC NULLS FIRST) AS "values"
 FROM vals GROUP BY sci_name, attribute HAVING count(*) >= 2"""
+
+# Unicode White_Space without U+0020, as an RE2 character-class body.
+_WS_NOT_SPACE = _WS.replace(r"\x{20}", "")
+
+MASTER_NAME_HYGIENE_SQL = f"""WITH m AS (
+  SELECT row_pos, sci_name, count(*) OVER (PARTITION BY sci_name) AS n FROM species_master
+), t AS (
+  SELECT *, string_split(trim(regexp_replace(sci_name, '[{_WS}]+', ' ', 'g')), ' ') AS tok,
+         sci_name IS NULL OR NOT regexp_matches(sci_name, '[^{_WS}]') AS no_name
+  FROM m
+), f AS (
+  SELECT row_pos, sci_name, list_sort(list_filter([
+    CASE WHEN no_name THEN 'no_name' END,
+    CASE WHEN regexp_matches(sci_name, '^[{_WS}]|[{_WS}]$') THEN 'outer_space' END,
+    CASE WHEN regexp_matches(sci_name, '[{_WS_NOT_SPACE}]|[{_WS}][{_WS}]') THEN 'odd_space' END,
+    CASE WHEN NOT no_name AND len(tok) = 1 THEN 'one_word' END,
+    CASE WHEN NOT no_name AND len(tok) >= 3 THEN 'three_words' END,
+    CASE WHEN NOT no_name AND (NOT regexp_matches(tok[1], '^\\p{{Lu}}') OR regexp_matches(substr(tok[1], 2), '\\p{{Lu}}'))
+         THEN 'genus_case' END,
+    CASE WHEN NOT no_name AND regexp_matches(array_to_string(tok[2:], ' '), '\\p{{Lu}}') THEN 'epithet_case' END,
+    CASE WHEN sci_name IS NOT NULL AND n >= 2 THEN 'repeated' END], lambda x: x IS NOT NULL)) AS flags
+  FROM t
+)
+SELECT row_pos, sci_name, flags FROM f WHERE len(flags) > 0"""
