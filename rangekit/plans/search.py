@@ -56,10 +56,14 @@ def _attach(master: DataFrame, presence: DataFrame, kind: str, column: str, pref
     return out
 
 
-def match_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Named master rows with full-name (``full_*``) and short-name (``short_*``) match flags."""
+def match_table(spark: SparkSession, folder: str, named_only: bool = True) -> DataFrame:
+    """Master rows with full-name (``full_*``) and short-name (``short_*``) match flags.
+
+    Only named rows unless ``named_only`` is false; an unnamed row matches nothing.
+    """
     presence = presence_by_kind(catalogue_names(spark, folder))
-    m = named_master(spark, folder)
+    m = (named_master(spark, folder) if named_only
+         else master_table(spark, folder).withColumn("short_name", short_name("sci_name")))
     m = _attach(m, presence, "full", "sci_name", "full")
     return _attach(m, presence, "short", "short_name", "short")
 
@@ -78,17 +82,17 @@ def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row of counts over the master list (repeated names count each time)."""
-    m = match_table(spark, folder)
-    named = m.agg(
-        F.count(F.lit(1)).alias("named"),
+    m = match_table(spark, folder, named_only=False)
+    counts = m.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("sci_name").isNotNull()).alias("named"),
         F.count_if(F.col("full_in_primary")).alias("primary_full"),
         F.count_if(F.col("full_in_secondary")).alias("secondary_full"),
         F.count_if(F.col("full_in_primary") | F.col("full_in_secondary")).alias("either_full"),
         F.count_if(F.col("short_in_primary")).alias("primary_short"),
         F.count_if(F.col("short_in_secondary")).alias("secondary_short"),
     )
-    rows = master_table(spark, folder).agg(F.count(F.lit(1)).alias("rows"))
-    return rows.crossJoin(named).select(
+    return counts.select(
         "rows", "named", "primary_full", "secondary_full", "either_full", "primary_short",
         "secondary_short", (F.col("named") - F.col("either_full")).alias("unmatched"))
 
