@@ -34,7 +34,9 @@ def _with_bucket(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
         return keyed.withColumn("_bucket", F.lit(0)).drop("_key")
     total = df.count()
     fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(total, 1))
-    sample = [r._key for r in keyed.select("_key").sample(False, fraction, seed=17).orderBy("_key").collect()]
+    # The sample is the boundary source: a few thousand keys at most, capped in case it runs large.
+    cap = 4 * SAMPLES_PER_BUCKET * buckets
+    sample = [r._key for r in keyed.select("_key").sample(False, fraction, seed=17).orderBy("_key").limit(cap).collect()]
     if len(sample) < 2:
         return keyed.withColumn("_bucket", F.lit(0)).drop("_key")
     step = len(sample) / buckets
