@@ -392,3 +392,23 @@ MASTER_NAME_HYGIENE_SQL = f"""WITH m AS (
   FROM t
 )
 SELECT row_pos, sci_name, flags FROM f WHERE len(flags) > 0"""
+
+CATALOGUE_NAME_HYGIENE_SQL = f"""WITH {COMMON_CTE}, n AS (
+  SELECT source, raw AS sci_name, count(*) AS records FROM crec WHERE raw IS NOT NULL GROUP BY source, raw
+), t AS (
+  SELECT *, list_filter(string_split(trim(regexp_replace(regexp_replace(sci_name, '\\(=[^)]*\\)', ' ', 'g'),
+                                                         '[{_WS}]+', ' ', 'g')), ' '), lambda w: w <> '') AS tok
+  FROM n
+), f AS (
+  SELECT source, sci_name, records, list_sort(list_filter([
+    CASE WHEN regexp_matches(sci_name, '^[{_WS}]|[{_WS}]$') THEN 'outer_space' END,
+    CASE WHEN regexp_matches(sci_name, '[{_WS_NOT_SPACE}]|[{_WS}][{_WS}]') THEN 'odd_space' END,
+    CASE WHEN regexp_matches(sci_name, '{_SYN}') AND regexp_matches(regexp_extract(sci_name, '([^ ]*)$', 1), '^\\(=[^)]+\\)$')
+         THEN 'trailing_synonym' END,
+    CASE WHEN len(tok) > 2 THEN 'extra_words' END,
+    CASE WHEN regexp_matches(sci_name, '\\(=[^)]*$') THEN 'unclosed_synonym' END,
+    CASE WHEN coalesce(NOT regexp_matches(tok[1], '^\\p{{Lu}}\\p{{Ll}}*$'), false)
+              OR regexp_matches(array_to_string(tok[2:], ' '), '\\p{{Lu}}') THEN 'case' END], lambda x: x IS NOT NULL)) AS flags
+  FROM t
+)
+SELECT source, sci_name, flags, records FROM f WHERE len(flags) > 0"""
