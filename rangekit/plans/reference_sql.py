@@ -412,3 +412,35 @@ CATALOGUE_NAME_HYGIENE_SQL = f"""WITH {COMMON_CTE}, n AS (
   FROM t
 )
 SELECT source, sci_name, flags, records FROM f WHERE len(flags) > 0"""
+
+# Title case as the file stems use it: words split at spaces, hyphens, slashes and brackets.
+_SEP = r"[ \-/()\[\]{}]"
+_TOKEN = r"([^ \-/()\[\]{}]+|[ \-/()\[\]{}])"
+_SMALL = "'a', 'an', 'and', 'by', 'for', 'in', 'of', 'on', 'or', 'the', 'to'"
+
+
+def _title_case_ctes(source: str, col: str) -> str:
+    """CTEs over ``source`` adding ``titled``, the title case of ``col``."""
+    return f"""tk AS (
+  SELECT *, regexp_extract_all({col}, '{_TOKEN}', 1) AS toks FROM {source}
+), fw AS (
+  SELECT *, list_position(list_transform(toks, lambda t: NOT regexp_matches(t, '^{_SEP}$')), true) AS fwi FROM tk
+), tc AS (
+  SELECT *, array_to_string(list_transform(toks, lambda t, i: CASE
+      WHEN regexp_matches(t, '^{_SEP}$') THEN t
+      WHEN regexp_matches(substr(t, 2), '\\p{{Lu}}') THEN t
+      WHEN i <> fwi AND lower(t) IN ({_SMALL}) THEN lower(t)
+      ELSE upper(substr(t, 1, 1)) || substr(t, 2) END), '') AS titled
+  FROM fw
+)"""
+
+
+SPECIES_SLUGS_SQL = f"""WITH firsts AS ({SPECIES_FIRST_ATTRIBUTES_SQL}
+), d AS (
+  SELECT source, sci_name, common_name,
+         CASE WHEN common_name IS NULL OR common_name = 'No common name' THEN sci_name ELSE common_name END AS display_name
+  FROM firsts
+), {_title_case_ctes('d', 'display_name')}
+SELECT source, sci_name, common_name, display_name, replace(replace(titled, ' ', ''), '''', '') AS slug,
+       'file:/data/ranges/export/' || replace(replace(titled, ' ', ''), '''', '') || '.shp' AS path
+FROM tc"""
