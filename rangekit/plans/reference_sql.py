@@ -444,3 +444,23 @@ SPECIES_SLUGS_SQL = f"""WITH firsts AS ({SPECIES_FIRST_ATTRIBUTES_SQL}
 SELECT source, sci_name, common_name, display_name, replace(replace(titled, ' ', ''), '''', '') AS slug,
        'file:/data/ranges/export/' || replace(replace(titled, ' ', ''), '''', '') || '.shp' AS path
 FROM tc"""
+
+RESUME_PRIMARY_EXPORT_SQL = f"""WITH slugs AS ({SPECIES_SLUGS_SQL}
+), done AS ({DONE_SLUGS_SQL}
+)
+SELECT sci_name, slug FROM slugs
+WHERE source = 'primary' AND sci_name IN (SELECT sci_name FROM species_master WHERE sci_name IS NOT NULL)
+  AND slug NOT IN (SELECT stem FROM done)"""
+
+RESUME_SECONDARY_EXPORT_SQL = f"""WITH {RECORDS_CTE}, slugs AS ({SPECIES_SLUGS_SQL}
+), done AS ({DONE_SLUGS_SQL}
+), cnt AS (
+  SELECT n.name, count(*) AS pieces, count(*) FILTER (WHERE len(r.geometry) > 0) AS shaped
+  FROM names n JOIN recs r USING (source, record_id) WHERE n.source = 'secondary' GROUP BY n.name
+)
+SELECT s.sci_name, s.slug FROM slugs s JOIN cnt c ON c.name = s.sci_name
+WHERE s.source = 'secondary'
+  AND s.sci_name IN (SELECT sci_name FROM species_master WHERE sci_name IS NOT NULL)
+  AND s.sci_name NOT IN (SELECT name FROM names WHERE source = 'primary')
+  AND NOT (c.pieces > 1 AND c.shaped = 0)
+  AND s.slug NOT IN (SELECT stem FROM done)"""
