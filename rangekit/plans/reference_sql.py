@@ -464,3 +464,27 @@ WHERE s.source = 'secondary'
   AND s.sci_name NOT IN (SELECT name FROM names WHERE source = 'primary')
   AND NOT (c.pieces > 1 AND c.shaped = 0)
   AND s.slug NOT IN (SELECT stem FROM done)"""
+
+SLUG_COLLISIONS_SQL = f"""WITH {RECORDS_CTE}, slugs AS ({SPECIES_SLUGS_SQL}
+), wanted AS (
+  SELECT DISTINCT sci_name FROM species_master WHERE sci_name IS NOT NULL
+), exported AS (
+  SELECT s.source, s.sci_name, s.slug FROM slugs s
+  WHERE s.sci_name IN (SELECT sci_name FROM wanted)
+    AND (s.source = 'primary' OR s.sci_name NOT IN (SELECT name FROM names WHERE source = 'primary'))
+)
+SELECT slug, list_sort(list_distinct(list(sci_name))) AS species, list_sort(list_distinct(list(source))) AS sources,
+       slug LIKE '%/%' OR slug = '' AS unsafe
+FROM exported GROUP BY slug
+HAVING count(DISTINCT (source, sci_name)) >= 2 OR slug LIKE '%/%' OR slug = ''"""
+
+STALE_EXPORTS_SQL = f"""WITH slugs AS ({SPECIES_SLUGS_SQL}
+), done AS ({DONE_SLUGS_SQL}
+), pv AS ({_variants('feature_id, edited_at', 'range_primary', 'sci_name')}
+), edits AS (
+  SELECT name, max(edited_at) AS last_edit FROM pv WHERE name IS NOT NULL GROUP BY name
+)
+SELECT s.sci_name, s.slug, e.last_edit, d.modified_at AS exported_at
+FROM slugs s JOIN done d ON d.stem = s.slug JOIN edits e ON e.name = s.sci_name
+WHERE s.source = 'primary' AND s.sci_name IN (SELECT sci_name FROM species_master WHERE sci_name IS NOT NULL)
+  AND e.last_edit > d.modified_at"""
