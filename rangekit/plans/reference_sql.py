@@ -488,3 +488,35 @@ SELECT s.sci_name, s.slug, e.last_edit, d.modified_at AS exported_at
 FROM slugs s JOIN done d ON d.stem = s.slug JOIN edits e ON e.name = s.sci_name
 WHERE s.source = 'primary' AND s.sci_name IN (SELECT sci_name FROM species_master WHERE sci_name IS NOT NULL)
   AND e.last_edit > d.modified_at"""
+
+EXPORT_PLAN_SQL = f"""WITH {RECORDS_CTE}, slugs AS ({SPECIES_SLUGS_SQL}
+), done AS ({DONE_SLUGS_SQL}
+), cnt AS (
+  SELECT n.name, count(*) AS pieces, count(*) FILTER (WHERE len(r.geometry) > 0) AS shaped
+  FROM names n JOIN recs r USING (source, record_id) WHERE n.source = 'secondary' GROUP BY n.name
+), planned AS (
+  SELECT s.sci_name, s.source, s.slug FROM slugs s LEFT JOIN cnt c ON c.name = s.sci_name AND s.source = 'secondary'
+  WHERE s.sci_name IN (SELECT sci_name FROM species_master WHERE sci_name IS NOT NULL)
+    AND (s.source = 'primary'
+         OR (s.sci_name NOT IN (SELECT name FROM names WHERE source = 'primary') AND NOT (c.pieces > 1 AND c.shaped = 0)))
+)
+SELECT sci_name, source, slug, slug IN (SELECT stem FROM done) AS done,
+       count(*) OVER (PARTITION BY slug) > 1 AS collides
+FROM planned"""
+
+ADDED_SPECIES_LOG_SQL = f"""WITH pv AS ({_variants('feature_id', 'range_primary', 'sci_name')}
+), m AS (
+  SELECT sci_name, min(row_pos) AS master_row FROM species_master WHERE sci_name IS NOT NULL GROUP BY sci_name
+)
+SELECT m.sci_name, m.master_row, m.sci_name || ' speciesID:  ' || m.master_row || '  | has been added' AS line
+FROM m WHERE m.sci_name IN (SELECT name FROM pv WHERE name IS NOT NULL)"""
+
+EXTRACT_PRIMARY_RANGES_SQL = f"""WITH {RECORDS_CTE}, slugs AS ({SPECIES_SLUGS_SQL}
+), ids AS ({SPECIES_ID_LOOKUP_SQL}
+), cnt AS (
+  SELECT n.name, count(*) AS n_features, count(*) FILTER (WHERE len(r.geometry) > 0) AS n_parts
+  FROM names n JOIN recs r USING (source, record_id) WHERE n.source = 'primary' GROUP BY n.name
+)
+SELECT s.sci_name, s.common_name, i.master_row, i.species_id, s.slug, c.n_features, c.n_parts
+FROM slugs s JOIN ids i ON i.sci_name = s.sci_name JOIN cnt c ON c.name = s.sci_name
+WHERE s.source = 'primary'"""
