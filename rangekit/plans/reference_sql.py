@@ -520,3 +520,15 @@ EXTRACT_PRIMARY_RANGES_SQL = f"""WITH {RECORDS_CTE}, slugs AS ({SPECIES_SLUGS_SQ
 SELECT s.sci_name, s.common_name, i.master_row, i.species_id, s.slug, c.n_features, c.n_parts
 FROM slugs s JOIN ids i ON i.sci_name = s.sci_name JOIN cnt c ON c.name = s.sci_name
 WHERE s.source = 'primary'"""
+
+EXTRACT_SECONDARY_RANGES_SQL = f"""WITH {RECORDS_CTE}, slugs AS ({SPECIES_SLUGS_SQL}
+), ids AS ({SPECIES_ID_LOOKUP_SQL}
+), cnt AS (
+  SELECT n.name, count(*) AS pieces, count(*) FILTER (WHERE len(r.geometry) > 0) AS shaped
+  FROM names n JOIN recs r USING (source, record_id) WHERE n.source = 'secondary' GROUP BY n.name
+)
+SELECT s.sci_name, s.common_name, i.master_row, i.species_id, s.slug,
+       CASE WHEN c.pieces = 1 THEN 1 ELSE c.shaped END AS n_parts
+FROM slugs s JOIN ids i ON i.sci_name = s.sci_name JOIN cnt c ON c.name = s.sci_name
+WHERE s.source = 'secondary' AND s.sci_name NOT IN (SELECT name FROM names WHERE source = 'primary')
+  AND (c.pieces = 1 OR c.shaped > 0)"""
