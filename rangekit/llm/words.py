@@ -27,7 +27,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_CODE = mix(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + np.uint64(1))
+_EXACT_CODE = mix(np.arange(1, 257, dtype=np.uint64))
+_BYTE_CODE = _EXACT_CODE[np.frombuffer(bytes(range(256)).lower(), np.uint8)]
 #: Bytes between words: white space, or everything in ASCII but letters and digits.
 WHITE_SPACE = np.isin(np.arange(256), list(BLANKS))
 PUNCTUATION = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
@@ -78,11 +79,11 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHIT
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of the bytes from each start to its end."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Hash of the bytes from each start to its end; with `fold`, A-Z count as a-z."""
     up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * up[:-1], out=total[1:])
+    np.cumsum((_BYTE_CODE if fold else _EXACT_CODE)[data] * up[:-1], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])
 
 
