@@ -142,15 +142,16 @@ def confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, si
 
 
 def near_duplicate_groups(texts: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Per row of `texts` (doc_id, text): doc_id, row_key, n_shingles and component_id.
+    """Per row of `texts` (doc_id, text): doc_id, row_key, n_shingles, component_id and chosen.
 
     Words are runs of characters other than white space, with A-Z as a-z. Texts whose sets of `size`-word shingles
     have a Jaccard similarity of at least `similarity` are linked, and component_id is the smallest doc_id that can be
     reached. A text with fewer words has one shingle; one without words, or a null text, is linked with nothing. Equal
-    rows have equal row keys.
+    rows have equal row keys; `chosen` is true for the rows of one key in each component, that of its smallest doc_id.
     """
     described = describe(texts, size).checkpoint()
-    sets = (described.where("n_shingles > 0").groupBy("digest").agg(F.min(F.struct("doc_id", "row_key", "signature")).alias("of"))
+    first_row = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "signature"))
+    sets = (described.where("n_shingles > 0").groupBy("digest").agg(first_row.alias("of"))
             .select(F.monotonically_increasing_id().alias("node"), "digest", "of.*").checkpoint())
     first = candidates(sets, similarity, labelled=False).checkpoint()
     links = confirmed(first, sets, texts, size, similarity).checkpoint()
@@ -161,12 +162,21 @@ def near_duplicate_groups(texts: DataFrame, size: int = 5, similarity: float = 0
     more = confirmed(rest, sets, texts, size, similarity).checkpoint()
     if not more.isEmpty():
         joined = connected(links.union(more))
-    groups = sets.join(joined, "node", "left").select("digest", "doc_id", F.coalesce("component", "node").alias("component"))
-    lowest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_sets = groups.join(lowest, "component").select("digest", "component_id")
-    alone = described.where("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
-    kept = ["doc_id", "row_key", "n_shingles", "component_id"]
-    return described.where("n_shingles > 0").join(of_sets, "digest").select(kept).union(alone.select(kept))
+    groups = sets.join(joined, "node", "left").select("digest", "unnamed", "doc_id", "row_key", F.coalesce("component", "node").alias("component"))
+    lowest = groups.groupBy("component").agg(F.min(F.struct("unnamed", "doc_id", "row_key")).alias("lowest"))
+    of_sets = groups.select("digest", "component").join(lowest, "component").select("digest", "lowest")
+    with_words = described.where("n_shingles > 0").join(of_sets, "digest").select(
+        "doc_id", "row_key", "n_shingles", F.col("lowest.doc_id").alias("component_id"), (F.col("row_key") == F.col("lowest.row_key")).alias("chosen"))
+    return with_words.union(described.where("n_shingles = 0").select("doc_id", "row_key", "n_shingles", "doc_id", F.lit(True)))
+
+
+def without_near_duplicates(texts: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One row of `texts` (doc_id, text and any others) from each group of near duplicates; all rows without words."""
+    groups = near_duplicate_groups(texts.select("doc_id", "text"), size, similarity)
+    chosen = groups.where("chosen and n_shingles > 0").select(F.col("row_key").alias("_chosen_row")).distinct()
+    wordless = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    one_each = texts.join(chosen, _row_key() == F.col("_chosen_row")).dropDuplicates(["_chosen_row"]).drop("_chosen_row")
+    return one_each.union(texts.where(wordless))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -110,13 +110,15 @@ def train(labelled: DataFrame, max_rows: int = 12_000) -> Model:
     return fit(rows.column("text"), rows.column("toxic").to_numpy())
 
 
-def score_texts(texts: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
-    """Add `score`, the chance that a text is toxic, and `offending`, its toxic sentences, to the columns besides `text`.
+def score_texts(texts: DataFrame, model: Model, threshold: float = 0.5, keep_text: bool = False) -> DataFrame:
+    """Add `score`, the chance that a text is toxic, and `offending`, its toxic sentences, to the columns of `texts`.
+
+    The column `text` itself is only returned with `keep_text`.
 
     `offending` holds (start, score) of every sentence that reaches the threshold, or of the highest where only all
     together do; `start` counts UTF-8 bytes. A text without words scores 0. Repeated rows stay.
     """
-    others = [c for c in texts.columns if c not in ("text", "score", "offending")]
+    others = [c for c in texts.columns if c not in ("score", "offending") and (keep_text or c != "text")]
     kind = pa.list_(pa.struct([("start", pa.int64()), ("score", pa.float64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +135,7 @@ def score_texts(texts: DataFrame, model: Model, threshold: float = 0.5) -> DataF
 
     kept = [F.col(f"`{c}`") for c in others]
     schema = texts.select(*kept, F.lit(0.0).alias("score"), F.expr("cast(null as array<struct<start:bigint,score:double>>)").alias("offending")).schema
-    return texts.select(*kept, "text").mapInArrow(score, schema)
+    return texts.select(*kept, *["text"] * (not keep_text)).mapInArrow(score, schema)
 
 
 def held_out(doc_id) -> F.Column:
