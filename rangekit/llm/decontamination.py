@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,8 @@ class Index(NamedTuple):
 
 
 def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every word without punctuation, where each row's words begin, and the words' first bytes."""
-    data, offsets = string_buffers(column)
+    """Hash of every word in lower case and without punctuation, where each row's words begin, and the words' first bytes."""
+    data, offsets = string_buffers(pc.utf8_lower(column))
     starts, ends, rows = word_spans(data, offsets, PUNCTUATION)
     return hash_spans(data, starts, ends), rows, starts
 
