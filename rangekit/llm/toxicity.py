@@ -21,7 +21,7 @@ SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 
 
 class Model(NamedTuple):
-    """Sorted hashes of the words that carry a weight, their weights, and the log-odds of a sentence without them."""
+    """Sorted hashes of the words that carry a weight, their weights, and the log-odds to which they add."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -51,14 +51,28 @@ def read_sentences(column: pa.Array) -> Sentences:
     return Sentences(hash_spans(data, starts, ends), sentence, rows, before[rows], starts[new])
 
 
+def read_all(texts: pa.Array) -> Sentences:
+    """The same for any number of texts, read in slices to bound the memory for it."""
+    parts = [read_sentences(x.column("text")) for x in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")]
+    words, sentences = (np.cumsum([0, *(x[-1] for x in bounds)]) for bounds in ([p.word_rows for p in parts], [p.sentence_rows for p in parts]))
+    return Sentences(
+        np.concatenate([p.words for p in parts]), np.concatenate([(p.sentence + n).astype(np.int32) for p, n in zip(parts, sentences)]),
+        np.concatenate([[0], *(p.word_rows[1:] + n for p, n in zip(parts, words))]),
+        np.concatenate([[0], *(p.sentence_rows[1:] + n for p, n in zip(parts, sentences))]), np.concatenate([p.first_byte for p in parts]))
+
+
 def sentence_scores(model: Model, found: Sentences) -> np.ndarray:
-    """Chance that each sentence is toxic; a word counts as often as it occurs."""
+    """Chance that each sentence is toxic; a word counts as often as it occurs.
+
+    A sentence without a word that carries a weight has none, else very long texts would add up to toxic ones.
+    """
     if not len(model.words):
-        return np.full(found.sentence_rows[-1], 1 / (1 + np.exp(-model.bias)))
+        return np.zeros(found.sentence_rows[-1])
     place = np.minimum(np.searchsorted(model.words, found.words), len(model.words) - 1)
-    weight = np.where(model.words[place] == found.words, model.weights[place], 0.0)
-    logit = model.bias + np.bincount(found.sentence, weight, found.sentence_rows[-1])
-    return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+    known = model.words[place] == found.words
+    logit = model.bias + np.bincount(found.sentence[known], model.weights[place[known]], found.sentence_rows[-1])
+    speaks = np.bincount(found.sentence[known], minlength=found.sentence_rows[-1]) > 0
+    return np.where(speaks, 1 / (1 + np.exp(-np.clip(logit, -30, 30))), 0.0)
 
 
 def noisy_or(chances: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -73,7 +87,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, min_score: float = 4.5, steps: int =
     Only words that occur in more toxic texts than chance explains get a weight: those whose count of toxic texts
     lies `min_score` standard deviations above the mean. Without that, rare words learn the labels by heart.
     """
-    found = read_sentences(texts)
+    found = read_all(texts)
     words, ids = np.unique(found.words, return_inverse=True)
     row = np.repeat(np.arange(len(toxic)), np.diff(found.word_rows))
     word, in_row = np.divmod(np.unique(ids * len(toxic) + row), len(toxic))
@@ -85,11 +99,12 @@ def fit(texts: pa.Array, toxic: np.ndarray, min_score: float = 4.5, steps: int =
     ids, sentence = renumber[ids], found.sentence
     ids, sentence = ids[ids >= 0], sentence[ids >= 0]
     row_of = np.repeat(np.arange(len(toxic)), np.diff(found.sentence_rows))
+    speaks = np.bincount(sentence, minlength=len(row_of)) > 0
     theta, mean, square = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
     theta[-1] = -4.0
     for step in range(1, steps + 1):
         logit = np.clip(theta[-1] + np.bincount(sentence, theta[ids], len(row_of)), -30, 30)
-        chance = 1 / (1 + np.exp(-logit))
+        chance = speaks / (1 + np.exp(-logit))
         whole = np.clip(noisy_or(chance, found.sentence_rows), 1e-9, 1 - 1e-9)
         slope = (chance * (1 - toxic / whole)[row_of]) / len(toxic)  # of the log loss by a sentence's log-odds
         gradient = np.append(np.bincount(ids, slope[sentence], len(kept)), slope.sum()) + decay * theta
@@ -107,7 +122,7 @@ def train(labelled: DataFrame, max_rows: int = 12_000) -> Model:
             .orderBy(F.xxhash64("text"), "toxic").limit(max_rows).toArrow().combine_chunks())
     if not len(rows):
         return Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    return fit(rows.column("text"), rows.column("toxic").to_numpy())
+    return fit(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy())
 
 
 def score_texts(texts: DataFrame, model: Model, threshold: float = 0.5, keep_text: bool = False) -> DataFrame:
