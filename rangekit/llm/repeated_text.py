@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,7 +127,7 @@ RANGES = "id long, hash long, first long, end long"
 
 
 def _sorted_runs(texts: DataFrame, buckets: int) -> DataFrame:
-    """Front-coded runs of suffixes by bucket, from rows (id, hash, text, grams); `known` has ranges repeated in the run itself."""
+    """Front-coded runs of suffixes by bucket, from rows (id, hash, text, grams); `known` has ranges repeated in a run itself."""
     names = ["bucket", "shared", "tails", "sizes", "suffixes", "known"]
     kind = pa.list_(pa.struct([(n, pa.int64()) for n in ("id", "hash", "first", "end")]))
 
@@ -172,21 +173,25 @@ def _sorted_runs(texts: DataFrame, buckets: int) -> DataFrame:
             if again:
                 x = suffixes[again]
                 ranges = zip(x["id"].tolist(), x["hash"].tolist(), (x["at"] - x["high"]).tolist(), (x["at"] - x["low"] + LENGTH).tolist())
-                for n, v in zip(names, (-1, b"", b"", b"", b"", [dict(zip(("id", "hash", "first", "end"), r)) for r in ranges])):
+                for n, v in zip(names, (int(x["id"][0]) % buckets, b"", b"", b"", b"", [dict(zip(("id", "hash", "first", "end"), r)) for r in ranges])):
                     out[n].append(v)
             yield pa.RecordBatch.from_arrays([pa.array(out["bucket"], pa.int64()), *[pa.array(out[n], pa.binary()) for n in names[1:5]], pa.array(out["known"], kind)], names)
 
     return texts.mapInArrow(sort, f"bucket long, shared binary, tails binary, sizes binary, suffixes binary, known array<struct<{RANGES.replace(' ', ':').replace(',:', ',')}>>")
 
 
-def _merge_bucket(runs: pa.Table) -> pa.Table:
+def _merge_bucket(rows: pa.Table) -> pa.Table:
+    known = pa.Table.from_struct_array(rows.column("known").combine_chunks().flatten())
+    runs = rows.filter(pc.greater(pc.binary_length(rows.column("suffixes")), 0))
+    if not len(runs):
+        return known
     parts = [read_run(*x) for x in zip(*(runs.column(c).to_pylist() for c in ("shared", "tails", "sizes")))]
     suffixes = [np.frombuffer(x, SUFFIX) for x in runs.column("suffixes").to_pylist()]
     run, at, shared = merge_runs(parts)
     begin = np.cumsum([0, *map(len, suffixes)])
     merged = np.concatenate(suffixes)[begin[run] + at]
     suffix, first, end = later_strings(merged, np.array(shared))
-    return pa.table({"id": merged["id"][suffix], "hash": merged["hash"][suffix], "first": first, "end": end})
+    return pa.concat_tables([known, pa.table({"id": merged["id"][suffix], "hash": merged["hash"][suffix], "first": first, "end": end})])
 
 
 def remove_repeated_text(texts: DataFrame, bucket_bytes: int = 1 << 24) -> DataFrame:
@@ -217,17 +222,17 @@ def remove_repeated_text(texts: DataFrame, bucket_bytes: int = 1 << 24) -> DataF
     repeated = grams.groupBy("gram").agg(F.count("*").alias("many")).where("many > 1").select("gram")
     wanted = grams.join(repeated, "gram").groupBy("id").agg(F.collect_set("gram").alias("grams"))
     total = sources.agg(F.sum("size")).first()[0] or 0
-    runs = _sorted_runs(rows.select("id", "hash", "text").join(wanted, "id"), total // bucket_bytes + 1).checkpoint()
-    ranges = runs.where("bucket >= 0").drop("known").groupBy("bucket").applyInArrow(_merge_bucket, RANGES)
-    ranges = ranges.union(runs.where("bucket < 0").select(F.inline("known"))).union(whole)
-    removed = ranges.groupBy("id", "hash").agg(F.collect_set(F.struct("first", "end")).alias("ranges"))
+    # Both joins take the same columns of `rows` by `id`, so that the texts are shuffled once.
+    runs = _sorted_runs(rows.join(wanted, "id"), total // bucket_bytes + 1)
+    ranges = runs.groupBy("bucket").applyInArrow(_merge_bucket, RANGES).union(whole)
+    removed = ranges.groupBy("id").agg(F.collect_set(F.struct("hash", "first", "end")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (x for batch in batches for x in slices(batch, "text")):
             out = []
-            for text, spans in zip(part.column("text").to_pylist(), part.column("ranges").to_pylist()):
+            for text, own, spans in zip(*(part.column(c).to_pylist() for c in ("text", "hash", "ranges"))):
                 raw, kept, done, runs_removed = text.encode(), [], 0, 0
-                for first, end in sorted((x["first"], x["end"]) for x in spans or ()):
+                for first, end in sorted((x["first"], x["end"]) for x in spans or () if x["hash"] == own):
                     if first > done or not runs_removed:
                         kept.append(raw[done:first])
                         runs_removed += 1
@@ -236,7 +241,7 @@ def remove_repeated_text(texts: DataFrame, bucket_bytes: int = 1 << 24) -> DataF
                 out.append((len(raw), len(raw) - len(kept), runs_removed, kept))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *[pa.array(x, k) for x, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.join(removed, ["id", "hash"], "left").select("doc_id", "text", "ranges").mapInArrow(
+    return rows.join(removed, "id", "left").mapInArrow(
         cut, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
