@@ -51,16 +51,6 @@ def read_sentences(column: pa.Array) -> Sentences:
     return Sentences(hash_spans(data, starts, ends), sentence, rows, before[rows], starts[new])
 
 
-def read_all(texts: pa.Array) -> Sentences:
-    """The same for any number of texts, read in slices to bound the memory for it."""
-    parts = [read_sentences(x.column("text")) for x in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")]
-    words, sentences = (np.cumsum([0, *(x[-1] for x in bounds)]) for bounds in ([p.word_rows for p in parts], [p.sentence_rows for p in parts]))
-    return Sentences(
-        np.concatenate([p.words for p in parts]), np.concatenate([(p.sentence + n).astype(np.int32) for p, n in zip(parts, sentences)]),
-        np.concatenate([[0], *(p.word_rows[1:] + n for p, n in zip(parts, words))]),
-        np.concatenate([[0], *(p.sentence_rows[1:] + n for p, n in zip(parts, sentences))]), np.concatenate([p.first_byte for p in parts]))
-
-
 def sentence_scores(model: Model, found: Sentences) -> np.ndarray:
     """Chance that each sentence is toxic; a word counts as often as it occurs.
 
@@ -81,48 +71,82 @@ def noisy_or(chances: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return -np.expm1(np.minimum(total[rows[1:]] - total[rows[:-1]], 0))
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, min_score: float = 4.5, steps: int = 200, rate: float = 0.1, decay: float = 1e-4) -> Model:
-    """Fit the weights by gradient steps with Adam.
+def count_words(rows: DataFrame) -> DataFrame:
+    """In how many texts, and how many toxic ones, each word occurs, from rows (text, toxic, copies)."""
 
-    Only words that occur in more toxic texts than chance explains get a weight: those whose count of toxic texts
-    lies `min_score` standard deviations above the mean. Without that, rare words learn the labels by heart.
-    """
-    found = read_all(texts)
-    words, ids = np.unique(found.words, return_inverse=True)
-    row = np.repeat(np.arange(len(toxic)), np.diff(found.word_rows))
-    word, in_row = np.divmod(np.unique(ids * len(toxic) + row), len(toxic))
-    texts_with, toxic_with, share = np.bincount(word, minlength=len(words)), np.bincount(word, toxic[in_row], len(words)), toxic.mean()
-    spread = np.sqrt(texts_with * share * (1 - share)) + 1e-9
-    kept = np.flatnonzero(toxic_with - texts_with * share > min_score * spread)
-    renumber = np.full(len(words), -1)
-    renumber[kept] = np.arange(len(kept))
-    ids, sentence = renumber[ids], found.sentence
-    ids, sentence = ids[ids >= 0], sentence[ids >= 0]
-    row_of = np.repeat(np.arange(len(toxic)), np.diff(found.sentence_rows))
-    speaks = np.bincount(sentence, minlength=len(row_of)) > 0
-    theta, mean, square = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (x for batch in batches for x in slices(batch, "text")):
+            found, copies = read_sentences(part.column("text")), part.column("copies").to_numpy()
+            words, ids = np.unique(found.words, return_inverse=True)
+            row = np.repeat(np.arange(len(part)), np.diff(found.word_rows))
+            word, row = np.divmod(np.unique(ids * len(part) + row), len(part))
+            held = [np.bincount(word, weight[row], len(words)) for weight in (copies, copies * part.column("toxic").to_numpy())]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (words.view(np.int64), *held)], ["word", "texts", "toxic"])
+
+    counts = rows.select("text", "toxic", "copies").mapInArrow(count, "word long, texts double, toxic double")
+    return counts.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+
+
+def evidence(rows: DataFrame, words: np.ndarray) -> DataFrame:
+    """Where the given words occur in each text: their places in `words`, and the number of the sentence of each."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (x for batch in batches for x in slices(batch, "text")):
+            found = read_sentences(part.column("text"))
+            place = np.minimum(np.searchsorted(words, found.words), len(words) - 1)
+            known = np.flatnonzero(words[place] == found.words)
+            row = np.repeat(np.arange(len(part)), np.diff(found.word_rows))[known]
+            bounds = pa.array(np.searchsorted(row, np.arange(len(part) + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(x, pa.int32())) for x in (place[known], found.sentence[known] - found.sentence_rows[row])]
+            yield pa.RecordBatch.from_arrays([part.column("toxic"), part.column("copies"), *lists], ["toxic", "copies", "words", "sentences"])
+
+    return rows.select("text", "toxic", "copies").mapInArrow(search, "toxic double, copies long, words array<int>, sentences array<int>")
+
+
+def fit(found: pa.Table, words: np.ndarray, steps: int = 200, rate: float = 0.1, decay: float = 1e-4) -> Model:
+    """Fit the weights of `words` to rows of `evidence` by gradient steps with Adam."""
+    toxic, copies = found.column("toxic").to_numpy(), found.column("copies").to_numpy()
+    ids, within = (found.column(c).combine_chunks().flatten().to_numpy() for c in ("words", "sentences"))
+    row = np.repeat(np.arange(len(toxic)), found.column("words").combine_chunks().value_lengths().to_numpy())
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (within[1:] != within[:-1])
+    sentence, row_of = np.cumsum(new) - 1, row[new]
+    bounds = np.searchsorted(row_of, np.arange(len(toxic) + 1))
+    theta, mean, square = np.zeros(len(words) + 1), np.zeros(len(words) + 1), np.zeros(len(words) + 1)
     theta[-1] = -4.0
     for step in range(1, steps + 1):
-        logit = np.clip(theta[-1] + np.bincount(sentence, theta[ids], len(row_of)), -30, 30)
-        chance = speaks / (1 + np.exp(-logit))
-        whole = np.clip(noisy_or(chance, found.sentence_rows), 1e-9, 1 - 1e-9)
-        slope = (chance * (1 - toxic / whole)[row_of]) / len(toxic)  # of the log loss by a sentence's log-odds
-        gradient = np.append(np.bincount(ids, slope[sentence], len(kept)), slope.sum()) + decay * theta
+        chance = 1 / (1 + np.exp(-np.clip(theta[-1] + np.bincount(sentence, theta[ids], len(row_of)), -30, 30)))
+        whole = np.clip(noisy_or(chance, bounds), 1e-9, 1 - 1e-9)
+        slope = chance * (copies * (1 - toxic / whole))[row_of] / copies.sum()  # of the log loss by a sentence's log-odds
+        gradient = np.append(np.bincount(ids, slope[sentence], len(words)), slope.sum()) + decay * theta
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         theta -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return Model(words[kept], theta[:-1], float(theta[-1]))
+    return Model(words, theta[:-1], float(theta[-1]))
+
 
+def train(labelled: DataFrame, max_rows: int = 12_000, min_score: float = 4.5) -> Model:
+    """Fit a model to rows (text, toxic), to the first `max_rows` by a hash of the text if there are more.
 
-def train(labelled: DataFrame, max_rows: int = 12_000) -> Model:
-    """Fit a model to rows (text, toxic), to `max_rows` of them, drawn by a hash of the text, if there are more.
+    Further copies of the last text count too. Rows without a label don't count; a null text is empty.
 
-    Only these rows reach the driver. Rows without a label don't count; a null text is empty.
+    Only words that occur in more toxic texts than chance explains get a weight: those whose count of toxic texts
+    lies `min_score` standard deviations above the mean. Without that, rare words learn the labels by heart. Texts stay on
+    the executors; the driver gets these words and their places in each different text.
     """
-    rows = (labelled.where(F.col("toxic").isNotNull()).select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("double").alias("toxic"))
-            .orderBy(F.xxhash64("text"), "toxic").limit(max_rows).toArrow().combine_chunks())
-    if not len(rows):
+    text = F.coalesce("text", F.lit(""))
+    rows = labelled.where(F.col("toxic").isNotNull()).select(text.alias("text"), F.col("toxic").cast("double").alias("toxic"), F.xxhash64(text).alias("hash"))
+    last = rows.select("hash").orderBy("hash").limit(max_rows).agg(F.max("hash")).first()[0]
+    if last is None:
         return Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    return fit(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy())
+    drawn = (rows.where(F.col("hash") <= last).groupBy("hash", "toxic")
+             .agg(F.any_value("text").alias("text"), F.count(F.lit(1)).alias("copies")).checkpoint())
+    share = drawn.agg(F.sum(F.col("toxic") * F.col("copies")) / F.sum("copies")).first()[0]
+    spread = F.sqrt(F.col("texts") * share * (1 - share)) + 1e-9
+    telling = count_words(drawn).where(F.col("toxic") - F.col("texts") * share > min_score * spread).select("word").toArrow()
+    words = np.sort(telling.column("word").to_numpy().view(np.uint64))
+    if not len(words):
+        return Model(words, np.zeros(0), -30.0)
+    return fit(evidence(drawn, words).toArrow(), words)
 
 
 def score_texts(texts: DataFrame, model: Model, threshold: float = 0.5, keep_text: bool = False) -> DataFrame:
