@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES_PER_BUCKET = 20
-MAX_BUCKETS = 200
 
 
 def _as_cols(cols: Sequence) -> list[Column]:
@@ -28,15 +27,14 @@ def _as_cols(cols: Sequence) -> list[Column]:
 
 def _with_bucket(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
     spark = df.sparkSession
-    buckets = min(MAX_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_key", F.struct(*sort_cols))
     if buckets <= 1:
         return keyed.withColumn("_bucket", F.lit(0)).drop("_key")
     total = df.count()
     fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(total, 1))
-    # The sample is the boundary source: a few thousand keys at most, capped in case it runs large.
-    cap = 4 * SAMPLES_PER_BUCKET * buckets
-    sample = [r._key for r in keyed.select("_key").sample(False, fraction, seed=17).orderBy("_key").limit(cap).collect()]
+    # The sample is the boundary source: about SAMPLES_PER_BUCKET keys for each bucket.
+    sample = [r._key for r in keyed.select("_key").sample(False, fraction, seed=17).orderBy("_key").collect()]
     if len(sample) < 2:
         return keyed.withColumn("_bucket", F.lit(0)).drop("_key")
     step = len(sample) / buckets
@@ -49,8 +47,14 @@ def _with_bucket(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
     def literal(b) -> Column:
         return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
 
-    bucket = sum((F.col("_key") > literal(b)).cast("int") for b in bounds)
-    return keyed.withColumn("_bucket", bucket).drop("_key")
+    def bucket(first: int, end: int) -> Column:
+        """Binary search: how many boundaries lie below the key, known to be from ``first`` to ``end``."""
+        if first == end:
+            return F.lit(first)
+        middle = (first + end) // 2
+        return F.when(F.col("_key") > literal(bounds[middle]), bucket(middle + 1, end)).otherwise(bucket(first, middle))
+
+    return keyed.withColumn("_bucket", bucket(0, len(bounds))).drop("_key")
 
 
 def ordinal(df: DataFrame, order: Sequence, partition_by: Sequence[str] = (), name: str = "pos") -> DataFrame:

@@ -8,7 +8,7 @@ actually be written (``plans.extract``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangekit.functions.geometry import has_shape
@@ -17,7 +17,7 @@ from rangekit.functions.names import (display_name, distinct_expansions, expand_
 from rangekit.operators.matching import species_lookup
 from rangekit.operators.positions import ordinal
 from rangekit.plans.ranges import catalogue_records, species_records, wanted
-from rangekit.sources.tables import read_done_listing, read_master, read_primary, read_secondary
+from rangekit.sources.tables import SECONDARY_SCHEMA, read_done_listing, read_master, read_primary, read_secondary
 
 # Where a previous run wrote its range files, and where a new run writes them.
 DONE_DIR = "file:/data/ranges/exported"
@@ -58,17 +58,21 @@ def incomplete_exports(spark: SparkSession, folder: str) -> DataFrame:
     return per.where(F.col("_has_side") & ~F.col("_has_shp")).select("stem", "present", "bytes")
 
 
-def first_records(records: DataFrame, attrs: list[str]) -> DataFrame:
-    """Per (source, species): attributes of its first record.
+def shaped() -> dict[str, Column]:
+    """All that these jobs need of a shape."""
+    return {"shaped": has_shape("geometry")}
+
+
+def first_records(records: DataFrame, attrs: list[str], *totals: Column) -> DataFrame:
+    """Per (source, species): attributes of its first record, and ``totals`` over all of them.
 
     Primary: first by (shard, row_pos).  Secondary: first non-empty piece by row_pos, or the
     first piece when none has a shape.  ``min_by`` keeps this a partial aggregate, so a species
     with millions of pieces costs one small state per task.
     """
-    order = F.struct(F.when(F.col("source") == "secondary", ~has_shape("geometry")).otherwise(F.lit(False)),
-                     "shard", "row_pos")
-    return records.groupBy("source", "sci_name").agg(
-        F.min_by(F.struct(*attrs), order).alias("_first")).select("source", "sci_name", "_first.*")
+    order = F.struct((F.col("source") == "secondary") & ~F.col("shaped"), "shard", "row_pos")
+    per = records.groupBy("source", "sci_name").agg(F.min_by(F.struct(*attrs), order).alias("_first"), *totals)
+    return per.select("*", "_first.*").drop("_first")
 
 
 def _slugged(df: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def _slugged(df: DataFrame) -> DataFrame:
 
 def species_slugs(spark: SparkSession, folder: str, export_dir: str = EXPORT_DIR) -> DataFrame:
     """Display name, file stem and output path of every catalogue species."""
-    recs = species_records(catalogue_records(spark, folder))
+    recs = species_records(catalogue_records(spark, folder, measures=shaped()))
     first = _slugged(first_records(recs, ["common_name"]))
     return first.select("source", "sci_name", "common_name", "display_name", "slug",
                         output_path(export_dir, "slug").alias("path"))
@@ -90,27 +94,35 @@ def species_first_attributes(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder,
         extra_primary=[("status", "listing_status"), ("population", "pop_desc"), ("office", "lead_office")],
         extra_secondary=[("status", "ESA_Listing_Status"), ("population", "Distinct_Population_Segment_"),
-                         ("office", "Office_Name")]))
+                         ("office", "Office_Name")], measures=shaped()))
     first = first_records(recs, ["record_id", "common_name", "status", "population", "office"])
     return first.select("source", "sci_name", "record_id", "common_name", "status", "population", "office")
 
 
-def export_species(spark: SparkSession, folder: str, drop_empty_secondary: bool = True) -> DataFrame:
+def records_to_export(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """Records of the species that an export run covers, from both catalogues or one ``source``.
+
+    A secondary record counts only if no primary record carries its name, so only the primary
+    catalogue is read for a primary run.
+    """
+    def of(catalogue: str) -> DataFrame:
+        return wanted(species_records(catalogue_records(spark, folder, measures=shaped(), source=catalogue)), read_master(spark, folder))
+
+    if source == "primary":
+        return of("primary")
+    secondary = of("secondary").join(of("primary").select("sci_name").distinct(), "sci_name", "left_anti")
+    return secondary if source == "secondary" else of("primary").unionByName(secondary)
+
+
+def export_species(spark: SparkSession, folder: str, source: str | None = None, drop_empty_secondary: bool = True) -> DataFrame:
     """Species one export run covers, with source, first common name, pieces and slug.
 
     Primary species: expanded primary names equal to a master name.  Secondary species: the
     same for the secondary layer, minus names any primary record carries.  With
     ``drop_empty_secondary``, a secondary species whose several pieces are all empty is dropped.
     """
-    master = read_master(spark, folder)
-    recs = wanted(species_records(catalogue_records(spark, folder)), master)
-    primary_names = recs.where(F.col("source") == "primary").select("sci_name").distinct()
-    recs = recs.join(primary_names.withColumn("_in_primary", F.lit(True)), "sci_name", "left")
-    recs = recs.where((F.col("source") == "primary") | F.col("_in_primary").isNull())
-    counts = recs.groupBy("source", "sci_name").agg(
-        F.count(F.lit(1)).alias("n_records"), F.count_if(has_shape("geometry")).alias("n_shaped"))
-    first = first_records(recs, ["common_name"])
-    out = _slugged(counts.join(first, ["source", "sci_name"]))
+    out = _slugged(first_records(records_to_export(spark, folder, source), ["common_name"],
+                                 F.count(F.lit(1)).alias("n_records"), F.count_if("shaped").alias("n_shaped")))
     if drop_empty_secondary:
         out = out.where(~((F.col("source") == "secondary") & (F.col("n_records") > 1) & (F.col("n_shaped") == 0)))
     return out
@@ -145,25 +157,23 @@ def slug_collisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def resume_primary_export(spark: SparkSession, folder: str) -> DataFrame:
     """Primary species whose range file is not yet in the done folder."""
-    sp = _done_flag(export_species(spark, folder).where(F.col("source") == "primary"), spark, folder)
+    sp = _done_flag(export_species(spark, folder, "primary"), spark, folder)
     return sp.where(~F.col("done")).select("sci_name", "slug")
 
 
 def resume_secondary_export(spark: SparkSession, folder: str) -> DataFrame:
     """Secondary-only species whose range file is not yet in the done folder."""
-    sp = _done_flag(export_species(spark, folder).where(F.col("source") == "secondary"), spark, folder)
+    sp = _done_flag(export_species(spark, folder, "secondary"), spark, folder)
     return sp.where(~F.col("done")).select("sci_name", "slug")
 
 
 def stale_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Exported primary species whose file is older than their latest feature edit."""
-    recs = wanted(species_records(catalogue_records(spark, folder, extra_primary=["edited_at"])),
-                  read_master(spark, folder)).where(F.col("source") == "primary")
-    last = recs.groupBy("sci_name").agg(F.max("edited_at").alias("last_edit"))
-    slugs = _slugged(first_records(recs, ["common_name"])).select("sci_name", "slug")
+    records = catalogue_records(spark, folder, extra_primary=["edited_at"], measures=shaped(), source="primary")
+    recs = wanted(species_records(records), read_master(spark, folder))
+    slugs = _slugged(first_records(recs, ["common_name"], F.max("edited_at").alias("last_edit")))
     stems = done_stems(read_done_listing(spark, folder)).groupBy("stem").agg(F.max("modified_at").alias("exported_at"))
-    out = slugs.join(last, "sci_name").join(stems, slugs["slug"] == stems["stem"])
-    return out.where(F.col("last_edit") > F.col("exported_at")).select("sci_name", "slug", "last_edit", "exported_at")
+    return slugs.join(stems, slugs["slug"] == stems["stem"]).where(F.col("last_edit") > F.col("exported_at")).select("sci_name", "slug", "last_edit", "exported_at")
 
 
 def matched_features(spark: SparkSession, folder: str, keep_all: bool = False) -> DataFrame:
@@ -192,17 +202,17 @@ def matched_primary_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def matched_pieces(spark: SparkSession, folder: str, keep_all: bool = False) -> DataFrame:
     """Secondary pieces of wanted species the primary catalogue lacks, numbered in delivery order."""
-    s = read_secondary(spark, folder)
+    columns = SECONDARY_SCHEMA.names if keep_all else ["row_pos", "Scientific_Name", "Common_Name"]
+    s = read_secondary(spark, folder, columns, {"empty": ~has_shape("geometry")})
     rows = s.select(*[c for c in s.columns if c != "Scientific_Name"], F.col("Scientific_Name").alias("raw_name"),
                     F.inline(distinct_expansions("Scientific_Name")))
     rows = rows.withColumnRenamed("name", "Scientific_Name")
     master_names = read_master(spark, folder).where(F.col("sci_name").isNotNull()).select(
         F.col("sci_name").alias("Scientific_Name")).distinct()
-    prim = species_records(catalogue_records(spark, folder).where(F.col("source") == "primary")).select(
+    prim = species_records(catalogue_records(spark, folder, measures={}, source="primary")).select(
         F.col("sci_name").alias("Scientific_Name")).distinct()
     wanted_names = master_names.join(prim, "Scientific_Name", "left_anti")
     rows = rows.join(wanted_names, "Scientific_Name", "left_semi")
-    rows = rows.withColumn("empty", ~has_shape("geometry"))
     rows = ordinal(rows, ["row_pos", "variant"], name="seq")
     lead = ["object_id", "row_pos", "Scientific_Name", "raw_name", "Common_Name", "empty", "seq"]
     if keep_all:
@@ -217,9 +227,7 @@ def matched_secondary_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def added_species_log(spark: SparkSession, folder: str) -> DataFrame:
     """One audit line per primary species naming the sheet position it was given."""
-    recs = wanted(species_records(catalogue_records(spark, folder)), read_master(spark, folder)).where(
-        F.col("source") == "primary")
-    species = recs.select("sci_name").distinct()
+    species = records_to_export(spark, folder, "primary").select("sci_name").distinct()
     ids = species_lookup(read_master(spark, folder)).select("sci_name", "master_row")
     out = species.join(ids, "sci_name")
     line = F.concat(F.col("sci_name"), F.lit(" speciesID:  "), F.col("master_row").cast("string"),
@@ -267,8 +275,7 @@ def _manifest(species: DataFrame, spark: SparkSession, folder: str) -> DataFrame
 
 def extract_primary_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest of the primary extraction: one row per wanted species found in the primary catalogue."""
-    sp = export_species(spark, folder).where(F.col("source") == "primary")
-    out = _manifest(sp, spark, folder)
+    out = _manifest(export_species(spark, folder, "primary"), spark, folder)
     return out.select("sci_name", "common_name", "master_row", "species_id", "slug",
                       F.col("n_records").alias("n_features"), F.col("n_shaped").alias("n_parts"))
 
@@ -279,7 +286,7 @@ def secondary_species(spark: SparkSession, folder: str) -> DataFrame:
     A species with one piece keeps it even if empty; with several, only pieces with a shape are
     kept and a species left with none disappears.
     """
-    sp = export_species(spark, folder).where(F.col("source") == "secondary")
+    sp = export_species(spark, folder, "secondary")
     kept = F.when(F.col("n_records") == 1, F.lit(1)).otherwise(F.col("n_shaped")).cast("bigint")
     return sp.withColumn("n_parts", kept)
 

@@ -5,9 +5,9 @@ Order of work, chosen so that a rerun costs little:
 1. Decide the species of the run and their file stems from attributes only.
 2. Fail if two species share a stem, or a stem is unsafe as a file name ('/', a leading '_' or
    '.', empty): on export they would overwrite each other or land elsewhere.
-3. Drop species whose ``<stem>.shp`` is already in the done folder (a live listing), before any
-   geometry is merged.
-4. Dissolve the rest, attach the source's coordinate system, and write the files from tasks
+3. Drop species whose ``<stem>.shp`` is already in the done folder (a live listing) and not older
+   than their latest edit, before any geometry is merged.
+4. Dissolve the rest, attach the catalogues' coordinate system, and write the files from tasks
    partitioned by stem.  Each task stages a species' files in a private folder and moves them
    into place with the ``.shp`` last, since that file marks the species as done; a retried or
    lost task never leaves a half set that looks finished.
@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 from rangekit.functions.geometry import has_shape
 from rangekit.operators.overlay import dissolve
 from rangekit.plans.exports import done_stems, export_species
-from rangekit.plans.ranges import SECONDARY_CRS, catalogue_records, species_records
+from rangekit.plans.ranges import CATALOGUE_CRS, catalogue_records, odd_records, species_records
 from rangekit.operators.matching import species_lookup
 from rangekit.sources.shapefile import encode_range_files
 from rangekit.sources.tables import GEOMETRY, list_folder, read_master
@@ -100,14 +100,16 @@ def _write_fn(out_dir: str):
     return write
 
 
-def species_crs(recs: DataFrame) -> DataFrame:
-    """Coordinate system per species from its shaped records; several systems is an error."""
-    per = recs.where(has_shape("geometry")).groupBy("source", "sci_name").agg(
-        F.count_distinct("crs").alias("_n"), F.min("crs").alias("crs"))
-    mixed = per.where(F.col("_n") > 1).limit(5).collect()
-    if mixed:
-        raise ValueError(f"species with mixed coordinate systems: {[(r.source, r.sci_name) for r in mixed]}")
-    return per.drop("_n")
+def finished(spark: SparkSession, folder: str, species: DataFrame, listing: DataFrame, done_dir: str) -> DataFrame:
+    """Stems of the species (sci_name, slug) whose file is in the listing and not older than their latest edit.
+
+    Only primary features carry an edit time; without one, a file never gets old.
+    """
+    edits = species_records(catalogue_records(spark, folder, extra_primary=["edited_at"], measures={}, source="primary"))
+    last = edits.groupBy("sci_name").agg(F.max("edited_at").alias("last_edit"))
+    stems = done_stems(listing, folder_uri(done_dir)).select(F.col("stem").alias("slug"), "modified_at")
+    files = species.select("sci_name", "slug").join(stems, "slug").join(last, "sci_name", "left")
+    return files.where(F.col("last_edit").isNull() | (F.col("last_edit") <= F.col("modified_at"))).select("slug")
 
 
 def run_extraction(spark: SparkSession, folder: str, source: str, out_dir: str, manifest_dir: str,
@@ -115,32 +117,30 @@ def run_extraction(spark: SparkSession, folder: str, source: str, out_dir: str,
     """Export one range file per wanted species of ``source`` ('primary' or 'secondary').
 
     ``done_dir`` (default ``out_dir``) is listed once, before the run; species whose stem has a
-    ``.shp`` there are skipped.  Writes the manifest as CSV under ``manifest_dir`` and returns
-    the files written (slug, sci_name, path, bytes).
+    ``.shp`` there are skipped, unless a feature was edited since.  Returns the files written
+    (slug, sci_name, path, bytes).  Each run writes its manifest as CSV to a folder of its own,
+    ``manifest_dir/run=<id>``, and to ``out_dir/_runs/<id>`` the list of files and ``odd_records``:
+    the merged records with defective rings or another coordinate system.
     """
     os.makedirs(local_path(out_dir), exist_ok=True)
-    done_dir = done_dir or out_dir
-    species = export_species(spark, folder).where(F.col("source") == source)
+    done_dir, run = done_dir or out_dir, uuid.uuid4().hex
+    species = export_species(spark, folder, source)
     check_stems(species)
     ids = species_lookup(read_master(spark, folder)).select("sci_name", "master_row", "species_id")
     manifest = species.join(ids, "sci_name", "left")
     (manifest.select("common_name", "sci_name", "master_row", "species_id")
-     .write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(manifest_dir))
+     .write.option("header", True).option("nullValue", "NA").csv(f"{manifest_dir.rstrip('/')}/run={run}"))
 
-    listing = list_folder(spark, local_path(done_dir)) if os.path.isdir(local_path(done_dir)) else None
     todo = manifest
-    if listing is not None:
-        stems = done_stems(listing, folder_uri(done_dir)).select(F.col("stem").alias("slug"))
-        todo = manifest.join(stems, "slug", "left_anti")
-    keys = todo.select("source", "sci_name")
-    recs = species_records(catalogue_records(spark, folder)).join(keys, ["source", "sci_name"], "left_semi")
+    if os.path.isdir(local_path(done_dir)):
+        todo = manifest.join(finished(spark, folder, species, list_folder(spark, local_path(done_dir)), done_dir), "slug", "left_anti")
+    recs = species_records(catalogue_records(spark, folder, source=source)).join(todo.select("sci_name"), "sci_name", "left_semi")
     merged = dissolve(recs.where(has_shape("geometry")).select("source", "sci_name", "geometry"), ["source", "sci_name"])
-    crs = species_crs(recs) if source == "primary" else keys.withColumn("crs", F.lit(SECONDARY_CRS))
-    rows = (todo.join(merged, ["source", "sci_name"], "left").join(crs, ["source", "sci_name"], "left")
-            .select("slug", "sci_name", "common_name", "master_row", "species_id", "crs",
-                    F.coalesce("geometry", F.array().cast(GEOMETRY)).alias("geometry")))
+    rows = todo.join(merged, ["source", "sci_name"], "left").select(
+        "slug", "sci_name", "common_name", "master_row", "species_id", F.lit(CATALOGUE_CRS).alias("crs"),
+        F.coalesce("geometry", F.array().cast(GEOMETRY)).alias("geometry"))
+    log_dir = f"{folder_uri(out_dir)}/_runs/{run}"
+    odd_records(recs).write.parquet(f"{log_dir}/odd_records")
     n_parts = max(1, spark.sparkContext.defaultParallelism)
-    written = rows.repartition(n_parts, "slug").mapInArrow(_write_fn(out_dir), WRITTEN_SCHEMA)
-    log_dir = os.path.join(local_path(out_dir), f"_runs/{uuid.uuid4().hex}")
-    written.write.parquet("file:" + os.path.abspath(log_dir))
-    return spark.read.parquet("file:" + os.path.abspath(log_dir))
+    rows.repartition(n_parts, "slug").mapInArrow(_write_fn(out_dir), WRITTEN_SCHEMA).write.parquet(f"{log_dir}/files")
+    return spark.read.parquet(f"{log_dir}/files")

@@ -6,7 +6,7 @@ Species are the expanded catalogue names; a record belongs to each distinct name
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,8 @@ from rangekit.operators.rings import audit_batches, simplify_batches_fn
 from rangekit.operators.upsert import upsert_by_key
 from rangekit.sources.tables import GEOMETRY, read_master, read_primary, read_secondary
 
-SECONDARY_CRS = "EPSG:4326"
+# Coordinate system of both catalogues; single records may declare another one.
+CATALOGUE_CRS = "EPSG:4326"
 SIMPLIFY_TOLERANCE = 0.01
 
 
@@ -26,23 +27,28 @@ def _extras(extra) -> list[tuple[str, str]]:
     return [(e, e) if isinstance(e, str) else (e[0], e[1]) for e in extra]
 
 
-def catalogue_records(spark: SparkSession, folder: str, extra_primary=(), extra_secondary=()) -> DataFrame:
-    """Records of both catalogues with common column names (replayed secondary rows once).
+def catalogue_records(spark: SparkSession, folder: str, extra_primary=(), extra_secondary=(),
+                      measures: dict[str, Column] | None = None, source: str | None = None) -> DataFrame:
+    """Records of both catalogues, or of one ``source``, with common column names (replayed secondary rows once).
 
     Columns: source, shard, row_pos, record_id, raw_name, common_name, geometry, crs, plus the
-    extras, given as column names or (output name, source column) pairs.
+    extras, given as column names or (output name, source column) pairs.  ``measures``, named
+    expressions over ``geometry``, take its place if given: they are computed in the scan, so
+    that no shape goes through a shuffle.
     """
     xp, xs = _extras(extra_primary), _extras(extra_secondary)
+    shape = {"geometry": F.col("geometry")} if measures is None else measures
     p = read_primary(spark, folder).select(
         F.lit("primary").alias("source"), "shard", "row_pos", F.col("feature_id").alias("record_id"),
-        F.col("sci_name").alias("raw_name"), "common_name", "geometry", "crs",
+        F.col("sci_name").alias("raw_name"), "common_name", *[c.alias(name) for name, c in shape.items()], "crs",
         *[F.col(src).alias(out) for out, src in xp])
-    s = read_secondary(spark, folder, ["row_pos", "Scientific_Name", "Common_Name", "geometry",
-                                       *[src for _, src in xs]]).select(
+    if source == "primary":
+        return p
+    s = read_secondary(spark, folder, ["row_pos", "Scientific_Name", "Common_Name", *[src for _, src in xs]], shape).select(
         F.lit("secondary").alias("source"), F.lit(1).alias("shard"), "row_pos", F.col("object_id").alias("record_id"),
-        F.col("Scientific_Name").alias("raw_name"), F.col("Common_Name").alias("common_name"), "geometry",
-        F.lit(SECONDARY_CRS).alias("crs"), *[F.col(src).alias(out) for out, src in xs])
-    return p.unionByName(s, allowMissingColumns=True)
+        F.col("Scientific_Name").alias("raw_name"), F.col("Common_Name").alias("common_name"), *shape,
+        F.lit(CATALOGUE_CRS).alias("crs"), *[F.col(src).alias(out) for out, src in xs])
+    return s if source == "secondary" else p.unionByName(s, allowMissingColumns=True)
 
 
 def species_records(records: DataFrame) -> DataFrame:
@@ -59,20 +65,15 @@ def wanted(records: DataFrame, master: DataFrame) -> DataFrame:
 
 def species_extent(spark: SparkSession, folder: str) -> DataFrame:
     """Bounding box of each catalogue species' records (null when it has no point)."""
-    recs = species_records(catalogue_records(spark, folder))
-    b = bbox("geometry")
-    per = recs.select("source", "sci_name", *[v.alias(k) for k, v in b.items()])
-    return per.groupBy("source", "sci_name").agg(F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"),
-                                                 F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"))
+    recs = species_records(catalogue_records(spark, folder, measures=bbox("geometry")))
+    return recs.groupBy("source", "sci_name").agg(F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"),
+                                                  F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"))
 
 
 def layer_extent(spark: SparkSession, folder: str) -> DataFrame:
     """Record counts and bounding box of each whole catalogue, unnamed records included."""
-    recs = catalogue_records(spark, folder)
-    b = bbox("geometry")
-    per = recs.select("source", F.col("geometry").isNull().alias("_missing"), is_empty("geometry").alias("_empty"),
-                      *[v.alias(k) for k, v in b.items()])
-    return per.groupBy("source").agg(
+    measures = {"_missing": F.col("geometry").isNull(), "_empty": is_empty("geometry"), **bbox("geometry")}
+    return catalogue_records(spark, folder, measures=measures).groupBy("source").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(F.coalesce("_empty", F.lit(False))).alias("empty"),
         F.count_if("_missing").alias("missing"), F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"),
         F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"))
@@ -80,10 +81,9 @@ def layer_extent(spark: SparkSession, folder: str) -> DataFrame:
 
 def empty_geometry_species(spark: SparkSession, folder: str) -> DataFrame:
     """Species none of whose records carries a shape."""
-    recs = species_records(catalogue_records(spark, folder))
-    per = recs.groupBy("source", "sci_name").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("geometry").isNull()).alias("missing"),
-        F.count_if(has_shape("geometry")).alias("_shaped"))
+    measures = {"_missing": F.col("geometry").isNull(), "_has_shape": has_shape("geometry")}
+    per = species_records(catalogue_records(spark, folder, measures=measures)).groupBy("source", "sci_name").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("_missing").alias("missing"), F.count_if("_has_shape").alias("_shaped"))
     return per.where(F.col("_shaped") == 0).select("source", "sci_name", "records", "missing")
 
 
@@ -132,18 +132,23 @@ def dissolve_species_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_dissolved(spark: SparkSession, folder: str, out_path: str) -> None:
-    """Write the dissolved ranges with each source's coordinate system as a ``crs`` column.
+    """Write the dissolved ranges to a new folder, with the catalogues' coordinate system as a ``crs`` column.
 
-    A primary species whose features declare more than one system is an error.
+    ``odd_records`` lists the records that declare another system.
     """
-    recs = species_records(catalogue_records(spark, folder))
-    crs = recs.where(has_shape("geometry")).groupBy("source", "sci_name").agg(
-        F.count_distinct("crs").alias("_n"), F.min("crs").alias("crs"))
-    mixed = crs.where(F.col("_n") > 1).limit(5).collect()
-    if mixed:
-        raise ValueError(f"species with mixed coordinate systems: {[(r.source, r.sci_name) for r in mixed]}")
-    dissolved = dissolve_species_ranges(spark, folder)
-    dissolved.join(crs.drop("_n"), ["source", "sci_name"], "left").write.mode("overwrite").partitionBy("source").parquet(out_path)
+    ranges = dissolve_species_ranges(spark, folder).withColumn("crs", F.lit(CATALOGUE_CRS))
+    ranges.write.partitionBy("source").parquet(out_path)
+
+
+def odd_records(records: DataFrame) -> DataFrame:
+    """Defects of species records, one row each: a defect kind of a ring, or `crs` for another or no coordinate system.
+
+    Such records still take part in their species' range.
+    """
+    shaped = records.where(has_shape("geometry")).select("source", "record_id", "sci_name", "geometry")
+    rings = shaped.mapInArrow(audit_batches, AUDIT_SCHEMA).select("source", "sci_name", "record_id", F.explode("reasons").alias("reason"))
+    other_system = records.where(~F.col("crs").eqNullSafe(F.lit(CATALOGUE_CRS)))
+    return rings.union(other_system.select("source", "sci_name", "record_id", F.lit("crs")))
 
 
 def approx_range_area(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ Columns are selected late: callers project what they need and Catalyst prunes th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,16 +93,19 @@ def read_secondary_raw(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SECONDARY_SCHEMA).parquet(table_path(folder, "range_secondary"))
 
 
-def read_secondary(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+def read_secondary(spark: SparkSession, folder: str, columns: list[str] | None = None,
+                   measures: dict[str, Column] | None = None) -> DataFrame:
     """The secondary layer with replayed rows dropped: one row per object_id.
 
     Overlapping pages replay rows verbatim, so any copy serves.  Projecting before the
     de-duplication keeps the shuffle narrow; the aggregate is partial on the map side.
+    ``measures`` are columns computed before it, so that a flag or a box of a shape is shuffled
+    and not the shape.
     """
     df = read_secondary_raw(spark, folder)
     if columns is not None:
         keep = ["object_id"] + [c for c in columns if c != "object_id"]
-        df = df.select(*keep)
+        df = df.select(*keep, *[c.alias(name) for name, c in (measures or {}).items()])
     return df.dropDuplicates(["object_id"])
 
 

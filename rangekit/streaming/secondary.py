@@ -21,12 +21,13 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rangekit.functions.names import expand_synonyms
 from rangekit.session import checkpoint_dir
-from rangekit.sources.tables import SECONDARY_SCHEMA, read_master, stream_pattern, table_path
+from rangekit.sources.tables import SECONDARY_SCHEMA, list_folder, read_master, stream_pattern, table_path
 
 LAYER_COLUMNS = ["object_id", "row_pos", "Scientific_Name", "Common_Name"]
 
@@ -114,7 +115,9 @@ def coverage_result(spark: SparkSession, master: DataFrame, out_dir: str) -> Dat
         latest = (updates.withColumn("_r", F.row_number().over(
             Window.partitionBy("name").orderBy(F.col("batch_id").desc()))).where(F.col("_r") == 1)
             .select(F.col("name").alias("sci_name"), "pieces", "first_seen"))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         latest = spark.createDataFrame([], "sci_name string, pieces bigint, first_seen bigint")
     out = named.join(latest, "sci_name", "left")
     return out.select("row_pos", "sci_name", F.col("pieces").isNotNull().alias("covered"),
@@ -122,10 +125,12 @@ def coverage_result(spark: SparkSession, master: DataFrame, out_dir: str) -> Dat
 
 
 def _job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job on a whole table keeps its state: a stopped run goes on there, one on replaced files starts anew."""
     base = checkpoint_dir(spark)
     if not base:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    tag = hashlib.sha1(source.encode()).hexdigest()[:16]
+    files = list_folder(spark, source).agg(F.bit_xor(F.xxhash64("path", "length", "modified_at"))).first()[0]
+    tag = hashlib.sha1(f"{source} {files}".encode()).hexdigest()[:16]
     return f"{base.rstrip('/')}/rangekit/{job}/{tag}"
 
 

@@ -52,6 +52,9 @@ def test_export_round_trip_and_rerun(spark, tiny, scratch_dir):
     rows = spark.read.option("header", True).csv(manifest).count()
     assert rows >= len(written)
     assert run_extraction(spark, tiny, "primary", out, manifest).count() == 0
+    stale = sorted(written)[0]
+    os.utime(os.path.join(out, stale + ".shp"), (0, 0))
+    assert [r.slug for r in run_extraction(spark, tiny, "primary", out, manifest).collect()] == [stale]
     assert not [n for n in os.listdir(out) if n.startswith(".staging")]
 
 

@@ -1,8 +1,10 @@
-"""Plan shape of the search jobs: JVM-only, no cartesian product, geometry never read."""
+"""Plan shape: search jobs stay in the JVM and never read geometry; jobs that need a flag or box never shuffle it."""
 
 from __future__ import annotations
 
-from rangekit.plans import search
+import re
+
+from rangekit.plans import catalogue, exports, ranges, search
 
 
 def _plan(df) -> str:
@@ -15,3 +17,19 @@ def test_coverage_plan_stays_in_the_jvm_and_prunes_geometry(spark, tiny):
         for operator in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert operator not in plan, (job.__name__, operator)
         assert "geometry" not in plan, job.__name__
+
+
+def test_shapes_are_measured_in_the_scan(spark, tiny):
+    jobs = [exports.species_slugs, exports.species_first_attributes, exports.export_plan, exports.slug_collisions,
+            exports.resume_primary_export, exports.resume_secondary_export, exports.extract_primary_ranges,
+            exports.extract_secondary_ranges, exports.matched_secondary_features, catalogue.catalogue_species_list,
+            catalogue.top_species_by_pieces, ranges.layer_extent, ranges.species_extent, ranges.empty_geometry_species]
+    for job in jobs:
+        df = job(spark, tiny)
+        for node in re.findall(r"(?:Aggregate|Sort|Join)\w*[ (].*", _plan(df)):
+            assert "geometry" not in node, (job.__name__, node)
+
+
+def test_primary_exports_do_not_read_the_secondary_layer(spark, tiny):
+    for job in (exports.resume_primary_export, exports.extract_primary_ranges, exports.stale_exports):
+        assert "range_secondary" not in "".join(job(spark, tiny).inputFiles()), job.__name__
