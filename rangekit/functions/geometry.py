@@ -36,3 +36,9 @@ def bbox(geometry) -> dict[str, Column]:
     xs = F.transform(pts, lambda p: p["x"])
     ys = F.transform(pts, lambda p: p["y"])
     return {"xmin": F.array_min(xs), "ymin": F.array_min(ys), "xmax": F.array_max(xs), "ymax": F.array_max(ys)}
+
+
+def shape_hash(geometry) -> Column:
+    """Hash of a geometry's points and of how they are grouped into rings and polygons."""
+    sizes = F.transform(_col(geometry), lambda polygon: F.transform(polygon, F.size))
+    return F.xxhash64(_col(geometry), F.to_json(sizes))

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rangekit.functions.geometry import bbox, has_shape, is_empty
+from rangekit.functions.geometry import bbox, has_shape, is_empty, shape_hash
 from rangekit.functions.names import expand_synonyms
 from rangekit.operators.components import part_components
 from rangekit.operators.overlay import dissolve, union_areas
 from rangekit.operators.rings import audit_batches, simplify_batches_fn
 from rangekit.operators.upsert import upsert_by_key
+from rangekit.session import saved
 from rangekit.sources.tables import GEOMETRY, read_master, read_primary, read_secondary
 
 # Coordinate system of both catalogues; single records may declare another one.
@@ -116,27 +117,36 @@ def simplify_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return simplify_records(catalogue_records(spark, folder))
 
 
-def _species_counts(recs: DataFrame) -> DataFrame:
-    return recs.groupBy("source", "sci_name").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(has_shape("geometry")).alias("nonempty"))
+RANGE_KEYS = ["source", "sci_name"]
+RANGE_COLUMNS = ["source", "sci_name", "records", "nonempty", "area", "geometry"]
+
+
+def _fingerprint(shape: Column) -> Column:
+    """Aggregate that changes when a record of the group comes, goes or gets another shape, in any order of rows."""
+    return F.sum(F.xxhash64("record_id", shape).cast("decimal(20,0)")).alias("fingerprint")
+
+
+def dissolve_records(recs: DataFrame) -> DataFrame:
+    """Dissolve species records (``species_records`` rows) into ``RANGE_COLUMNS`` and their ``fingerprint``."""
+    merged = dissolve(recs.where(has_shape("geometry")).select(*RANGE_KEYS, "geometry"), RANGE_KEYS)
+    counts = recs.groupBy(*RANGE_KEYS).agg(F.count(F.lit(1)).alias("records"), F.count_if(has_shape("geometry")).alias("nonempty"),
+                                           _fingerprint(shape_hash("geometry")))
+    return counts.join(merged, RANGE_KEYS, "left").select(
+        *RANGE_KEYS, "records", "nonempty", F.coalesce("area", F.lit(0.0)).alias("area"),
+        F.coalesce("geometry", F.array().cast(GEOMETRY)).alias("geometry"), "fingerprint")
 
 
 def dissolve_species_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """One merged multipolygon per catalogue species, with its exact area."""
-    recs = species_records(catalogue_records(spark, folder))
-    merged = dissolve(recs.where(has_shape("geometry")).select("source", "sci_name", "geometry"), ["source", "sci_name"])
-    out = _species_counts(recs).join(merged, ["source", "sci_name"], "left")
-    return out.select("source", "sci_name", "records", "nonempty",
-                      F.coalesce("area", F.lit(0.0)).alias("area"),
-                      F.coalesce("geometry", F.array().cast(GEOMETRY)).alias("geometry"))
+    return dissolve_records(species_records(catalogue_records(spark, folder))).select(*RANGE_COLUMNS)
 
 
 def write_dissolved(spark: SparkSession, folder: str, out_path: str) -> None:
     """Write the dissolved ranges to a new folder, with the catalogues' coordinate system as a ``crs`` column.
 
-    ``odd_records`` lists the records that declare another system.
+    ``odd_records`` lists the records that declare another system.  ``refresh_ranges`` brings the table up to date later.
     """
-    ranges = dissolve_species_ranges(spark, folder).withColumn("crs", F.lit(CATALOGUE_CRS))
+    ranges = dissolve_records(species_records(catalogue_records(spark, folder))).withColumn("crs", F.lit(CATALOGUE_CRS))
     ranges.write.partitionBy("source").parquet(out_path)
 
 
@@ -176,31 +186,19 @@ def range_overlap_between_sources(spark: SparkSession, folder: str) -> DataFrame
                       F.when(F.col("_union") > 0, F.col("area_shared") / F.col("_union")).alias("overlap"))
 
 
-RANGE_KEYS = ["source", "sci_name"]
-RANGE_COLUMNS = ["source", "sci_name", "records", "nonempty", "area", "geometry"]
-
-
-def dissolve_records(recs: DataFrame) -> DataFrame:
-    """Dissolve species records (``species_records`` rows) into ``RANGE_COLUMNS``."""
-    merged = dissolve(recs.where(has_shape("geometry")).select(*RANGE_KEYS, "geometry"), RANGE_KEYS)
-    out = _species_counts(recs).join(merged, RANGE_KEYS, "left")
-    return out.select(*RANGE_KEYS, "records", "nonempty",
-                      F.coalesce("area", F.lit(0.0)).alias("area"),
-                      F.coalesce("geometry", F.array().cast(GEOMETRY)).alias("geometry"))
-
-
-def refresh_primary_ranges(spark: SparkSession, folder: str, existing: DataFrame, since) -> DataFrame:
-    """Bring a primary range table up to date with the features edited after ``since``.
+def refresh_ranges(spark: SparkSession, folder: str, existing: DataFrame) -> DataFrame:
+    """Bring a range table (``dissolve_records`` rows) of both catalogues up to date with their present records.
 
-    Only species with at least one feature edited after ``since`` are dissolved again, from all
-    their current features; they replace their old rows and every other species keeps its row.
-    The result has ``RANGE_COLUMNS`` plus ``change`` (see ``upsert_by_key``).
+    A species is dissolved again, from all its records, if their fingerprint differs from that of its row, whatever
+    their edit times say.  Other species keep their rows; those without a record any more lose theirs.  The result has
+    the columns of ``existing`` that ``dissolve_records`` makes, plus ``change`` (see ``upsert_by_key``).
     """
-    recs = species_records(catalogue_records(spark, folder, extra_primary=["edited_at"]).where(
-        F.col("source") == "primary"))
-    touched = recs.where(F.col("edited_at") > F.lit(since)).select(*RANGE_KEYS).distinct()
-    fresh = dissolve_records(recs.join(touched, RANGE_KEYS, "left_semi"))
-    return upsert_by_key(existing.select(*RANGE_COLUMNS), fresh, RANGE_KEYS, ["records", "nonempty", "area", "geometry"])
+    hashes = species_records(catalogue_records(spark, folder, measures={"shape": shape_hash("geometry")}))
+    present = hashes.groupBy(*RANGE_KEYS).agg(_fingerprint(F.col("shape")))
+    stale = present.join(existing.select(*RANGE_KEYS, "fingerprint"), [*RANGE_KEYS, "fingerprint"], "left_anti").select(*RANGE_KEYS)
+    fresh = dissolve_records(species_records(catalogue_records(spark, folder)).join(stale, RANGE_KEYS, "left_semi")).transform(saved)
+    current = existing.select(*RANGE_COLUMNS, "fingerprint").join(present.select(*RANGE_KEYS), RANGE_KEYS, "left_semi")
+    return upsert_by_key(current, fresh, RANGE_KEYS, ["records", "nonempty", "area", "geometry"])
 
 
 def range_part_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -349,3 +349,17 @@ def name_match_suggestions(spark: SparkSession, folder: str, max_distance: int =
                    F.col("distance").cast("int").alias("distance"), "sources"))
     by_row = Window.partitionBy("row_pos").orderBy("distance", "suggestion")
     return out.withColumn("rank", F.dense_rank().over(by_row).cast("int"))
+
+
+def site_range_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site of the wanted list: its species, how many each catalogue covers, and the names that neither has.
+
+    A species occurs at a site, a position in ``site_tallies``, if any of its rows has a tally above zero there.
+    """
+    tallies = read_master(spark, folder).where(F.col("sci_name").isNotNull()).select("sci_name", F.posexplode("site_tallies").alias("site", "tally"))
+    present = tallies.where(F.col("tally") > 0).select((F.col("site") + 1).alias("site"), "sci_name").distinct()
+    names = catalogue_names(spark, folder).where(F.col("name").isNotNull())
+    covered = names.groupBy(F.col("name").alias("sci_name")).agg(F.max(F.col("source") == "primary").alias("in_primary"))
+    return present.join(covered, "sci_name", "left").groupBy("site").agg(
+        F.count(F.lit(1)).alias("species"), F.count_if("in_primary").alias("primary"), F.count_if(~F.col("in_primary")).alias("secondary_only"),
+        F.sort_array(F.collect_list(F.when(F.col("in_primary").isNull(), F.col("sci_name")))).alias("missing"))

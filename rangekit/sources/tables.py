@@ -1,4 +1,4 @@
-"""Typed readers for the four input tables.
+"""Typed readers for the input tables.
 
 Every reader takes the folder that holds ``<table>.parquet`` files and returns a DataFrame with
 an explicit schema, so a drifted file fails at read time instead of deep inside a job.
@@ -67,6 +67,14 @@ SECONDARY_SCHEMA = T.StructType(
     + [T.StructField("geometry", GEOMETRY)]
 )
 
+# Earlier versions of primary features, each valid from ``edited_at`` until ``replaced_at``.
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("version_id", T.LongType(), False),
+    T.StructField("feature_id", T.LongType(), False),
+    *[PRIMARY_SCHEMA[c] for c in ["shard", "sci_name", "common_name", "geometry", "edited_at"]],
+    T.StructField("replaced_at", T.TimestampType()),
+])
+
 DONE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("length", T.LongType(), False),
@@ -88,6 +96,11 @@ def read_primary(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PRIMARY_SCHEMA).parquet(table_path(folder, "range_primary"))
 
 
+def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier versions of edited or removed primary features."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(table_path(folder, "primary_history"))
+
+
 def read_secondary_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The secondary layer exactly as delivered, replayed rows included."""
     return spark.read.schema(SECONDARY_SCHEMA).parquet(table_path(folder, "range_secondary"))

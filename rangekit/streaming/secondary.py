@@ -126,12 +126,9 @@ def coverage_result(spark: SparkSession, master: DataFrame, out_dir: str) -> Dat
 
 def _job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Where a job on a whole table keeps its state: a stopped run goes on there, one on replaced files starts anew."""
-    base = checkpoint_dir(spark)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     files = list_folder(spark, source).agg(F.bit_xor(F.xxhash64("path", "length", "modified_at"))).first()[0]
     tag = hashlib.sha1(f"{source} {files}".encode()).hexdigest()[:16]
-    return f"{base.rstrip('/')}/rangekit/{job}/{tag}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/rangekit/{job}/{tag}"
 
 
 def stream_secondary_dedup(spark: SparkSession, folder: str) -> DataFrame:
