@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rangekit.llm.components import connected
 from rangekit.llm.words import mix, shingle_hashes, slices, word_hashes
+from rangekit.session import saved
 
 HASHES, TREES, MIN_DEPTH, CROWDED = 96, 16, 3, 2048
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -149,17 +150,17 @@ def near_duplicate_groups(texts: DataFrame, size: int = 5, similarity: float = 0
     reached. A text with fewer words has one shingle; one without words, or a null text, is linked with nothing. Equal
     rows have equal row keys; `chosen` is true for the rows of one key in each component, that of its smallest doc_id.
     """
-    described = describe(texts, size).checkpoint()
+    described = describe(texts, size).transform(saved)
     first_row = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "signature"))
     sets = (described.where("n_shingles > 0").groupBy("digest").agg(first_row.alias("of"))
-            .select(F.monotonically_increasing_id().alias("node"), "digest", "of.*").checkpoint())
-    first = candidates(sets, similarity, labelled=False).checkpoint()
-    links = confirmed(first, sets, texts, size, similarity).checkpoint()
+            .select(F.monotonically_increasing_id().alias("node"), "digest", "of.*").transform(saved))
+    first = candidates(sets, similarity, labelled=False).transform(saved)
+    links = confirmed(first, sets, texts, size, similarity).transform(saved)
     joined = connected(links)
     near = first.select(F.col("a").alias("node")).union(first.select("b")).distinct()
     labelled = sets.join(near, "node").join(joined, "node", "left").select("node", "signature", F.coalesce("component", "node").alias("label"))
-    rest = candidates(labelled, similarity, labelled=True).join(first, ["a", "b"], "left_anti").checkpoint()
-    more = confirmed(rest, sets, texts, size, similarity).checkpoint()
+    rest = candidates(labelled, similarity, labelled=True).join(first, ["a", "b"], "left_anti").transform(saved)
+    more = confirmed(rest, sets, texts, size, similarity).transform(saved)
     if not more.isEmpty():
         joined = connected(links.union(more))
     groups = sets.join(joined, "node", "left").select("digest", "unnamed", "doc_id", "row_key", F.coalesce("component", "node").alias("component"))

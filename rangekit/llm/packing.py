@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from rangekit.llm.tokens import shared_tokenizer
 from rangekit.llm.words import slices
+from rangekit.session import saved
 
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 
@@ -94,7 +95,7 @@ def pack(texts: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2
     """
     made = ["piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     kept = [F.col(f"`{c}`") for c in texts.columns if c not in [*made, "part", "nth"]]
-    pieces = token_pieces(texts.select(*kept), tokenizer, capacity, end_id).checkpoint()
+    pieces = token_pieces(texts.select(*kept), tokenizer, capacity, end_id).transform(saved)
     sizes = pieces.groupBy("length", "part").agg(F.count("*").alias("many"))
     before = F.sum("many").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     ranked = pieces.join(sizes.select("length", "part", F.coalesce(before, F.lit(0)).alias("before")), ["length", "part"])

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rangekit.session import saved
+
 KINDS = ["email", "ip", "card", "phone", "context"]
 _LOCAL = "[A-Za-z0-9._%+-]"
 #: Every pattern takes the longest match without stepping back, and starts only where a run of its first
@@ -91,7 +93,7 @@ def trusted_labels(identifiers: DataFrame, rounds: int = 3, min_known: int = 3,
     add up to `min_known`. Returns (label, score).
     """
     edges = identifiers.groupBy("label", "value").agg(F.max(F.col("known").cast("double")).alias("seed"))
-    edges = edges.checkpoint()
+    edges = edges.transform(saved)
     believed = edges.withColumn("belief", F.col("seed"))
     for step in range(rounds):
         labels = (believed.groupBy("label").agg(F.avg("belief").alias("score"), F.sum("belief").alias("support"))
@@ -111,7 +113,7 @@ def find_personal_data(texts: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     others = [F.col(f"`{c}`") for c in texts.columns if c != "text"]
     found = texts.select(F.struct(*others).alias("of"), format_spans(text).alias("base"), labelled_identifiers(text).alias("labelled"),
-                         F.monotonically_increasing_id().alias("row")).checkpoint()
+                         F.monotonically_increasing_id().alias("row")).transform(saved)
     announced = found.where(F.size("labelled") > 0).select("row", "base", F.explode("labelled").alias("x")).select(
         "row", "x.*", F.exists("base", lambda b: (b.start < F.col("x.end")) & (b.end > F.col("x.start"))).alias("known"))
     more = (announced.where(~F.col("known")).join(trusted_labels(announced), "label")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangekit.llm.words import mix, powers, slices, string_buffers
+from rangekit.session import saved
 
 LENGTH, K = 100, 32
 LEFT = LENGTH - K  # most bytes of a string before its anchor
@@ -216,7 +217,7 @@ def remove_repeated_text(texts: DataFrame, bucket_bytes: int = 1 << 24) -> DataF
     copies = ["hash", "size", "check"]
     sources = (sized.where(F.col("size") >= LENGTH).mapInArrow(read, "id long, hash long, size long, check long, grams array<long>")
                .groupBy(copies).agg(F.min(F.struct("id", "grams")).alias("of")).select(*copies, "of.*"))
-    sources = sources.checkpoint()
+    sources = sources.transform(saved)
     whole = sized.drop("text").join(sources.select(*copies, F.col("id").alias("source")), copies).where("id > source").select("id", "hash", F.lit(0).cast("long").alias("first"), F.col("size").alias("end"))
     grams = sources.select("id", F.explode("grams").alias("gram"))
     repeated = grams.groupBy("gram").agg(F.count("*").alias("many")).where("many > 1").select("gram")

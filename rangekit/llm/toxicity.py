@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rangekit.llm.words import PUNCTUATION, hash_spans, slices, string_buffers, word_spans
+from rangekit.session import saved
 
 SENTENCE_END = np.isin(np.arange(256), list(b".!?\n"))
 
@@ -139,7 +140,7 @@ def train(labelled: DataFrame, max_rows: int = 12_000, min_score: float = 4.5) -
     if last is None:
         return Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
     drawn = (rows.where(F.col("hash") <= last).groupBy("hash", "toxic")
-             .agg(F.any_value("text").alias("text"), F.count(F.lit(1)).alias("copies")).checkpoint())
+             .agg(F.any_value("text").alias("text"), F.count(F.lit(1)).alias("copies")).transform(saved))
     share = drawn.agg(F.sum(F.col("toxic") * F.col("copies")) / F.sum("copies")).first()[0]
     spread = F.sqrt(F.col("texts") * share * (1 - share)) + 1e-9
     telling = count_words(drawn).where(F.col("toxic") - F.col("texts") * share > min_score * spread).select("word").toArrow()
