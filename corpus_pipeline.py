@@ -16,13 +16,13 @@ from rangekit.llm.decontamination import find_leaks
 from rangekit.llm.near_duplicates import without_near_duplicates
 from rangekit.llm.packing import TOKENIZER_FILE, pack
 from rangekit.llm.pii import find_personal_data, redacted
-from rangekit.llm.toxicity import labelled_documents, score_texts, train
+from rangekit.llm.toxicity import learnable, score_texts, train
 from rangekit.session import checkpoint_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose chance of being toxic is under one half."""
-    model = train(labelled_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    model = train(docs, learnable(spark.read.parquet(f"{sf_dir}/labels.parquet")))
     return score_texts(docs, model, keep_text=True).where("score < 0.5").select(docs.columns)
 
 

@@ -125,22 +125,24 @@ def fit(found: pa.Table, words: np.ndarray, steps: int = 200, rate: float = 0.1,
     return Model(words, theta[:-1], float(theta[-1]))
 
 
-def train(labelled: DataFrame, max_rows: int = 12_000, min_score: float = 4.5) -> Model:
-    """Fit a model to rows (text, toxic), to the first `max_rows` by a hash of the text if there are more.
+def train(documents: DataFrame, labels: DataFrame, max_rows: int = 12_000, min_score: float = 4.5) -> Model:
+    """Fit a model to documents (doc_id, text) with labels (doc_id, toxic), to the first `max_rows` by a hash of the text.
 
     Further copies of the last text count too. Rows without a label don't count; a null text is empty.
 
     Only words that occur in more toxic texts than chance explains get a weight: those whose count of toxic texts
-    lies `min_score` standard deviations above the mean. Without that, rare words learn the labels by heart. Texts stay on
-    the executors; the driver gets these words and their places in each different text.
+    lies `min_score` standard deviations above the mean. Without that, rare words learn the labels by heart. Only hashes
+    of the texts meet the labels; at most `max_rows` different texts are then fetched, by a broadcast of their hashes.
+    Texts stay on the executors; the driver gets these words and their places in each different text.
     """
-    text = F.coalesce("text", F.lit(""))
-    rows = labelled.where(F.col("toxic").isNotNull()).select(text.alias("text"), F.col("toxic").cast("double").alias("toxic"), F.xxhash64(text).alias("hash"))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    known = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("double").alias("toxic"))
+    rows = texts.select("doc_id", "hash").join(known, "doc_id")
     last = rows.select("hash").orderBy("hash").limit(max_rows).agg(F.max("hash")).first()[0]
     if last is None:
         return Model(np.zeros(0, np.uint64), np.zeros(0), -30.0)
-    drawn = (rows.where(F.col("hash") <= last).groupBy("hash", "toxic")
-             .agg(F.any_value("text").alias("text"), F.count(F.lit(1)).alias("copies")).transform(saved))
+    wanted = rows.where(F.col("hash") <= last).groupBy("hash", "toxic").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    drawn = texts.join(F.broadcast(wanted), ["doc_id", "hash"]).dropDuplicates(["hash", "toxic"]).transform(saved)
     share = drawn.agg(F.sum(F.col("toxic") * F.col("copies")) / F.sum("copies")).first()[0]
     spread = F.sqrt(F.col("texts") * share * (1 - share)) + 1e-9
     telling = count_words(drawn).where(F.col("toxic") - F.col("texts") * share > min_score * spread).select("word").toArrow()
@@ -183,14 +185,14 @@ def held_out(doc_id) -> F.Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and labels of the documents that may be learned from."""
-    return documents.join(labels.select("doc_id", "toxic"), "doc_id").where(~held_out(F.col("doc_id"))).select("text", "toxic")
+def learnable(labels: DataFrame) -> DataFrame:
+    """The labels that may be learned from."""
+    return labels.where(~held_out(F.col("doc_id")))
 
 
 def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score of every document by a model learned from the labelled ones."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    model = train(labelled_documents(documents, spark.read.parquet(f"{folder}/labels.parquet")))
+    model = train(documents, learnable(spark.read.parquet(f"{folder}/labels.parquet")))
     return score_texts(documents, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")

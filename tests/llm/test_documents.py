@@ -115,12 +115,12 @@ def test_toxic_sentences_are_learned_from_labels_of_texts(spark, odd_texts, no_t
             sentences[draw.randrange(6)] += " vile"  # the made-up toxic word
         rows.append((i, ". ".join(sentences), int(i % 3 == 0)))
     texts = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    scored = score_texts(texts.where("doc_id >= 400"), train(texts.where("doc_id < 400")), keep_text=True).collect()
+    scored = score_texts(texts.where("doc_id >= 400"), train(texts, texts.where("doc_id < 400")), keep_text=True).collect()
     assert np.mean([(r.score >= 0.5) == (r.toxic == 1) for r in scored]) > 0.97
     for r in scored:
         assert all("vile" in r.text[x.start :].split(".")[0] for x in r.offending) or not r.toxic
-    assert score_texts(odd_texts, train(texts)).where("score < 0.5").count() == len(ODD_TEXTS)
-    assert score_texts(no_texts, train(texts.limit(0))).count() == 0
+    assert score_texts(odd_texts, train(texts, texts)).where("score < 0.5").count() == len(ODD_TEXTS)
+    assert score_texts(no_texts, train(texts, texts.limit(0))).count() == 0
 
 
 def test_packing_keeps_every_token_and_fills_sequences(spark, odd_texts, no_texts):
