@@ -58,6 +58,15 @@ def test_near_duplicate_groups_equal_those_of_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found} == plain_groups(rows, 3, 0.85)
 
 
+def test_pairs_in_a_large_family_of_texts_alike_below_the_threshold(spark):
+    """Made-up notices from one template: two of them share 0.82 of their words, planted pairs just over 0.85."""
+    family, own = [f"t{i}" for i in range(182)], lambda i, n: [f"n{i}x{k}" for k in range(n)]
+    rows = [(i, " ".join(family + own(i, 20))) for i in range(6000)]
+    rows += [(6000 + i, " ".join(family + own(i, 5) + own(6000 + i, 15))) for i in range(0, 6000, 20)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 1, 0.85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 6000 for i, _ in rows}
+
+
 def test_one_near_duplicate_of_each_group_stays(odd_texts, no_texts):
     left = without_near_duplicates(odd_texts)
     assert left.columns == odd_texts.columns
