@@ -2,7 +2,7 @@
 
 A page is read as a stream of parser events and cut into lines at block tags. Each line has a ratio of text to
 tags; the ratios are smoothed with a Gaussian, and lines above a threshold taken from the page itself are content.
-The content region is the smallest element that holds most of the content; its lines are kept whole, short ones
+The content region is the smallest element that holds all of the content; its lines are kept whole, short ones
 too. Elements that are never part of an article (menus, headers, footers, forms, scripts and those whose class,
 id or role says advert, sidebar, comment or the like) are left out before any of that.
 """
@@ -111,18 +111,32 @@ def smoothed(values: np.ndarray) -> np.ndarray:
     return np.convolve(np.concatenate([values[:1].repeat(3), values, values[-1:].repeat(3)]), GAUSSIAN, mode="valid")
 
 
-def content_region(lines: list[tuple[str, int, int]], parents: list[int], names: list[str], share: float = 0.7) -> int:
-    """The smallest element that holds at least `share` of the text in lines above the threshold."""
+def within(region: int, parents: list[int]) -> np.ndarray:
+    """True for a region and all regions inside it."""
+    inside = np.zeros(len(parents), bool)
+    inside[region] = True
+    for r in range(region + 1, len(parents)):
+        inside[r] = inside[parents[r]]
+    return inside
+
+
+def content_region(lines: list[tuple[str, int, int]], parents: list[int], names: list[str]) -> int:
+    """The only article or main element, else the smallest element that holds all lines above the threshold."""
     sizes = np.array([len(text) for text, _, _ in lines], float)
     ratios = smoothed(sizes / np.maximum([tags for _, tags, _ in lines], 1))
     dense = sizes * (ratios >= min(ratios.std(), ratios.mean()))
     held = np.bincount([region for *_, region in lines], dense, len(parents)).tolist()
     for region in range(len(parents) - 1, 0, -1):
         held[parents[region]] += held[region]
-    articles = [r for r in range(1, len(parents)) if names[r] in ("article", "main") and held[r] > 0]
-    if articles and sum(names[r] == "article" for r in articles) < 2:
-        return max(articles)
-    return max(r for r in range(len(parents)) if held[r] >= share * held[0])
+    top = 0
+    for name in ("main", "article"):
+        inside = within(top, parents)
+        named = [r for r in range(1, len(parents)) if names[r] == name and held[r] > 0 and inside[r]]
+        if len(named) == 1:
+            top = named[0]
+    if top:
+        return top
+    return max(r for r in range(len(parents)) if held[r] == held[0])
 
 
 def main_text(html: str | None) -> str:
@@ -135,10 +149,7 @@ def main_text(html: str | None) -> str:
     page.end_line()
     if not page.lines:
         return ""
-    region, inside = content_region(page.lines, page.parents, page.names), np.zeros(len(page.parents), bool)
-    inside[region] = True
-    for r in range(region + 1, len(page.parents)):
-        inside[r] = inside[page.parents[r]]
+    inside = within(content_region(page.lines, page.parents, page.names), page.parents)
     return "\n".join(text for text, _, r in page.lines if inside[r])
 
 

@@ -19,6 +19,15 @@ def test_main_text_is_the_article():
         "Another long paragraph of the article, with enough words in it to count as text too."]
 
 
+def test_an_article_split_over_unequal_sections_is_whole():
+    paragraph = "A paragraph of the article, with enough words in it to count as text, and then some more."
+    sections = [[f"{i} {paragraph}" for i in range(9)], [f"{i} {paragraph}" for i in range(9, 12)]]
+    body = "".join(f"<section>{''.join(f'<p>{p}</p>' for p in s)}</section>" for s in sections)
+    for page in (f"<body><nav>Home</nav><div>{body}</div></body>", f"<body>{body.replace('section', 'article')}</body>", f"<body>{body.replace('section', 'main')}</body>"):
+        assert main_text(page).split("\n") == sum(sections, [])
+    assert main_text(f"<article><h1>A title</h1><div>{body}</div></article>").split("\n") == ["A title", *sum(sections, [])]
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "plain words", "x"), (4, "plain words", "x")], "page_id long, html string, text string")
     assert sorted((r.page_id, r.text) for r in extract_main_text(pages).collect())[-2:] == [(4, "plain words")] * 2
