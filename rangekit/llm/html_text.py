@@ -4,7 +4,8 @@ A page is read as a stream of parser events and cut into lines at block tags. Ea
 tags; the ratios are smoothed with a Gaussian, and lines above a threshold taken from the page itself are content.
 The content region is the smallest element that holds all of the content; its lines are kept whole, short ones
 too. Elements that are never part of an article (menus, headers, footers, forms, scripts and those whose class,
-id or role says advert, sidebar, comment or the like) are left out before any of that.
+id or role says advert, sidebar, comment or the like) are left out before any of that. Ids are often made from headings,
+so that a part of an article can be called `related-work`: such a name counts only where the text is no prose either.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,28 @@ style svg template textarea title video""".split())
 LEFT_OUT_NAMES = re.compile(r"""(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|
     footer|footnav|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|pager|popup|promo\w*|related|replies|
     search|share|sharing|sidebar|sidenav|signup|social|sponsor\w*|subscribe|subscription|toolbar|topbar|widget)(?![a-z])""", re.X)
+#: Classes of blocks inside an article whose text can be prose, but is not the article's.
+OTHERS_TEXT = re.compile(r"(?<!\S)(ads?|advert\w*|comments?|consent|cookies?|disqus|gdpr|newsletter|promo\w*|replies|sponsor\w*)(?!\S)")
+#: Elements whose id only says where a link leads.
+LINK_TARGETS = frozenset("a h1 h2 h3 h4 h5 h6".split())
+#: Prose has at least so many characters for each tag, and at most this share of them in links.
+MIN_PROSE_RATIO, MAX_LINK_SHARE = 5, 0.5
 #: Elements that can be the content region.
 REGIONS = frozenset("article body div main section table td".split())
 ENDED_BY = {"p": BLOCKS - {"br", "body", "html", "title", "option"}, "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]),
             "tr": frozenset(["tr"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]), "option": frozenset(["option"])}
 
 
+class Before(NamedTuple):
+    """What had been read when an element began that is left out unless it turns out to be prose."""
+
+    lines: int
+    parts: list[str]
+    n_parts: int
+    tags: int
+    read: tuple[int, int, int]
+
+
 class PageLines(HTMLParser):
     """Lines of a page as (text, tags in it, region), regions as a tree given by `parents`."""
 
@@ -44,9 +62,11 @@ class PageLines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.parents, self.names = [0], [""]
-        self.open: list[tuple[str, int, bool]] = []  # tag, region, left out
+        self.open: list[tuple[str, int, bool, Before | None]] = []  # tag, region, left out, doubtful since
         self.parts: list[str] = []
         self.tags = 0
+        self.in_link = False
+        self.read = (0, 0, 0)  # characters, those in links, tags
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers of the source are not needed, and counting them takes time."""
@@ -59,26 +79,62 @@ class PageLines(HTMLParser):
             self.tags = 0
         self.parts = []
 
+    def count_tag(self, out: bool) -> None:
+        if not out:
+            self.tags += 1
+            self.read = *self.read[:2], self.read[2] + 1
+
+    def named_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+        """Whether the names of an element leave it out for certain, and whether they do if it is no prose."""
+        names = {k: v.lower() for k, v in attrs if k in ("class", "id", "role") and v and LEFT_OUT_NAMES.search(v.lower())}
+        if not names:
+            return False, False
+        inside = any(t in ("article", "main") for t, *_ in self.open)
+        if tag in LINK_TARGETS or tag == "section" and inside:
+            names.pop("id", None)
+        if inside:
+            certain = "role" in names or tag in BLOCKS and bool(OTHERS_TEXT.search(names.get("class", "")))
+        else:
+            certain = bool(names) and (tag != "section" or list(names) != ["id"] or bool(LEFT_OUT_NAMES.fullmatch(names["id"])))
+        return certain, bool(names) and not certain
+
+    def leave(self, first: int) -> bool:
+        """Close the open elements from `first` on, and take back the text of doubtful ones that are no prose."""
+        out = False
+        for tag, _, out, before in reversed(self.open[first:]):
+            if before:
+                chars, linked, tags = (now - then for now, then in zip(self.read, before.read))
+                if linked > MAX_LINK_SHARE * chars or tag in BLOCKS and chars < MIN_PROSE_RATIO * tags:
+                    del self.lines[before.lines :], before.parts[before.n_parts :]
+                    self.parts, self.tags, self.read, out = before.parts, before.tags, before.read, True
+        del self.open[first:]
+        return out
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open and tag in ENDED_BY.get(self.open[-1][0], ()):
             self.handle_endtag(self.open[-1][0])
         if tag in BLOCKS:
             self.end_line()
-        region, out = self.open[-1][1:] if self.open else (0, False)
+        if tag == "a":
+            self.in_link = any(k == "href" for k, _ in attrs)
+        region, out = self.open[-1][1:3] if self.open else (0, False)
+        before = None
         if out:
             pass
         elif tag in LEFT_OUT or tag == "header" and not any(t in ("article", "main") for t, *_ in self.open):
             out = True
-        elif tag not in ("html", "body", "article", "main") and any(k in ("class", "id", "role") and v and LEFT_OUT_NAMES.search(v.lower()) for k, v in attrs):
-            out = True
-        self.tags += not out
+        elif attrs and tag not in ("html", "body", "article", "main"):
+            out, doubtful = self.named_out(tag, attrs)
+            if doubtful:
+                before = Before(len(self.lines), self.parts, len(self.parts), self.tags, self.read)
+        self.count_tag(out)
         if tag in VOID:
             return
         if tag in REGIONS and not out:
             self.parents.append(region)
             self.names.append(tag)
             region = len(self.parents) - 1
-        self.open.append((tag, region, out))
+        self.open.append((tag, region, out, before))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -88,10 +144,11 @@ class PageLines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
+        if tag == "a":
+            self.in_link = False
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self.tags += not self.open[i][2]
-                del self.open[i:]
+                self.count_tag(self.leave(i))
                 break
             if self.open[i][0] in REGIONS and tag not in REGIONS and tag not in ("html",):
                 break
@@ -99,6 +156,14 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open or not self.open[-1][2]:
             self.parts.append(data)
+            chars, linked, tags = self.read
+            size = len(data.strip())
+            self.read = chars + size, linked + size * self.in_link, tags
+
+    def close(self) -> None:
+        super().close()
+        self.end_line()
+        self.leave(0)
 
 
 #: A Gaussian with a deviation of one line, cut at three.
@@ -146,7 +211,6 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html)
     page.close()
-    page.end_line()
     if not page.lines:
         return ""
     inside = within(content_region(page.lines, page.parents, page.names), page.parents)

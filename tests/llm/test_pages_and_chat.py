@@ -28,6 +28,17 @@ def test_an_article_split_over_unequal_sections_is_whole():
     assert main_text(f"<article><h1>A title</h1><div>{body}</div></article>").split("\n") == ["A title", *sum(sections, [])]
 
 
+def test_parts_of_an_article_may_be_called_like_menus():
+    prose = "A paragraph of the article, with enough words in it to count as text, and then some more."
+    names = ["related-work", "search-algorithms", "social-history", "share-price", "notice"]
+    for tag in ("section", "div"):
+        parts = "".join(f'<{tag} id="{n}"><h2 id="{n}-search">{n}</h2><p>{prose}</p></{tag}>' for n in names)
+        links = "".join(f'<li><a href="/{i}">Another article, number {i}</a></li>' for i in range(5))
+        others = f'<div class="related-posts"><ul>{links}</ul></div><div class="share">On <b>A</b> <b>B</b></div><div class="comments"><p>{prose}</p></div>'
+        assert main_text(f"<article><p>{prose}</p>{parts}{others}<p>The end.</p></article>").split("\n") == [prose, *(x for n in names for x in (n, prose)), "The end."]
+    assert main_text(f'<body><p>{prose}</p><section id="related-work"><p>{prose}</p></section></body>').split("\n") == [prose] * 2
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "plain words", "x"), (4, "plain words", "x")], "page_id long, html string, text string")
     assert sorted((r.page_id, r.text) for r in extract_main_text(pages).collect())[-2:] == [(4, "plain words")] * 2
