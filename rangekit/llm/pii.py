@@ -1,11 +1,13 @@
-"""Personal data in texts: fixed formats, and identifiers found through the words that announce them.
+"""Personal data in texts: fixed formats, and identifiers found through the words around them.
 
 Four formats are always found: e-mail addresses, IP addresses, payment cards and phone numbers. They then serve
-as seeds. A label in front of an identifier (`Customer no: 123-456`) is a pattern; a pattern that announces
-enough known identifiers and little else is trusted, what it announces becomes known in turn, and so on for a
-few rounds. Spans of trusted patterns have the kind `context`.
+as seeds. Patterns are a label in front of an identifier (`Customer no: 123-456`), and the one to three words before
+it, after it and on both sides (`call 555 0142`). A pattern that surrounds enough known identifiers and little else is
+trusted, what it surrounds becomes known in turn, and so on for a few rounds. Words that nearly always stand elsewhere
+(`of`, `the`) make no pattern by themselves. Spans of trusted patterns have the kind `context`.
 
-All of it is Spark SQL expressions; only labelled identifiers, not texts, go through a shuffle. Offsets count code points.
+All of it is Spark SQL expressions; only hashes of patterns and identifiers, not texts, go through a shuffle. Offsets
+count code points.
 """
 
 from __future__ import annotations
@@ -27,11 +29,15 @@ FORMATS = {
 }
 #: What a text must hold for a format to occur in it at all.
 _HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){13}", "phone": r"\+[0-9]"}
-#: One or two words, a colon, equals sign or number sign, and a phone number, groups of digits, or a string without
-#: blanks that holds a digit.
-_VALUE = r"\+[0-9][ ().0-9-]{4,30}[0-9]|(?:[0-9]{2,6}[ -]){2,8}[0-9]{2,6}(?![\p{L}0-9])|[\p{L}0-9@._%+/()-]{0,60}[0-9][\p{L}0-9@_%+/-]{0,60}"
-LABELLED = rf"""(?<![\p{{L}}_])(\p{{L}}[\p{{L}}_]{{1,30}}(?: \p{{L}}[\p{{L}}_]{{1,30}})?) ?[:=#] ?["']?({_VALUE})"""
-_LABEL_HINT = r"""\p{L} ?[:=#] ?["']?[\p{L}0-9@._%+/()-]{0,60}[0-9]"""
+#: What can be an identifier: a phone number, groups of digits, or a string without blanks that holds a digit or an at sign.
+_RUN = r"\p{L}0-9@._%+/-"
+IDENTIFIER = rf"""(?<![{_RUN}])(?:\+[0-9][ ().0-9-]{{4,30}}[0-9]|\(?[0-9]{{2,6}}(?:\)?[ .-]\(?[0-9]{{2,6}}){{1,8}}(?![\p{{L}}0-9])|(?=[\p{{L}}._%+/-]*+[0-9@])[{_RUN}]*[\p{{L}}0-9])"""
+#: One or two words and a colon, equals sign or number sign, at the end of what stands before an identifier.
+LABEL = r"""(?<![\p{L}_])(\p{L}[\p{L}_]{1,30}(?: \p{L}[\p{L}_]{1,30})?) ?[:=#] ?["']?$"""
+#: Words on one side of an identifier that a pattern has at most, and characters in which they are looked for.
+CONTEXT_WORDS, CONTEXT_CHARS = 3, 100
+#: A pattern without a label has a word that stands there with so many different identifiers for each time it occurs at all.
+MIN_TELLING = 0.01
 
 
 def _digits(value: Column) -> Column:
@@ -77,31 +83,61 @@ def format_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[of_kind(rank, kind) for rank, kind in enumerate(KINDS[:4])]))
 
 
-def labelled_identifiers(text: Column) -> Column:
-    """Array of (label, value, start, end) of the labelled identifiers in a text."""
-    label = lambda x: F.lower(F.regexp_extract(x.value, LABELLED, 1))
-    value = lambda x: F.regexp_extract(x.value, LABELLED, 2)
-    return F.transform(_matches(text, LABELLED, _LABEL_HINT), lambda x: F.struct(
-        label(x).alias("label"), value(x).alias("value"), (x.end - F.length(value(x))).alias("start"), x.end.alias("end")))
+def identifiers(text: Column) -> Column:
+    """Array of (value, start, end, label, before, after) of all that can be an identifier in a text.
 
-
-def trusted_labels(identifiers: DataFrame, rounds: int = 3, min_known: int = 3, min_share: float = 0.8) -> DataFrame:
-    """Labels that announce personal data, from rows (label, value, known).
-
-    A label's score is the mean belief in its distinct values: 1 for known ones, else the best score of a trusted
-    label that announces the value, else 0. A label is trusted if its score is at least `min_share` and the beliefs
-    add up to `min_known`. Returns (label, score).
+    Values, labels and the words before and after are hashes; what has no label has null there.
+    """
+    words = lambda part: F.transform(F.regexp_extract_all(part, F.lit(r"[\p{L}_']+"), F.lit(0)), lambda word: F.xxhash64(word))
+    gaps = F.transform(F.split(text, IDENTIFIER, -1), lambda gap: F.struct(
+        F.lower(F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS)).alias("end"), F.lower(F.substring(gap, 1, CONTEXT_CHARS)).alias("start")))
+    sides = F.transform(gaps, lambda gap: F.struct(F.regexp_extract(gap["end"], LABEL, 1).alias("label"), F.reverse(F.slice(
+        F.reverse(words(gap["end"])), 1, CONTEXT_WORDS)).alias("before"), F.slice(words(gap["start"]), 1, CONTEXT_WORDS).alias("after")))
+    around = F.zip_with(sides, F.slice(sides, 2, 1 << 30), lambda one, two: F.struct(
+        F.when(one.label != "", F.xxhash64(one.label)).alias("label"), one.before.alias("before"), two.after.alias("after")))
+    placed = F.zip_with(_matches(text, IDENTIFIER, "[0-9@]"), around, lambda x, at: F.struct(
+        F.xxhash64(F.lower(x.value)).alias("value"), (x.end - F.length(x.value)).alias("start"), x.end.alias("end"), at.label.alias("label"),
+        at.before.alias("before"), at.after.alias("after")))
+    return F.filter(placed, lambda x: x.end.isNotNull())
+
+
+def patterns(label: Column, before: Column, after: Column) -> Column:
+    """Array of (pattern, words) that an identifier stands in; a label's pattern has no words."""
+    made = [F.when(label.isNotNull(), F.struct(F.xxhash64(F.lit("label"), label).alias("pattern"), F.array().cast("array<bigint>").alias("words")))]
+    for k in range(1, CONTEXT_WORDS + 1):
+        one, two = F.slice(before, -k, k), F.slice(after, 1, k)
+        for side, enough, words in (("before", F.size(before) >= k, one), ("after", F.size(after) >= k, two),
+                                    ("both", (F.size(before) >= k) & (F.size(after) >= k), F.concat(one, two))):
+            made.append(F.when(enough, F.struct(F.xxhash64(F.lit(side), words).alias("pattern"), words.alias("words"))))
+    return F.array_compact(F.array(*made))
+
+
+def telling_patterns(announced: DataFrame, texts: DataFrame, min_known: int = 3) -> DataFrame:
+    """Patterns (pattern) of rows (pattern, words, value) with enough values, measured by how often their words occur in `texts`."""
+    often = announced.groupBy("pattern").agg(F.countDistinct("value").alias("values"), F.first("words").alias("words")).where(F.col("values") >= min_known)
+    often = often.transform(saved)
+    counts = texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}_']+")).alias("word")).groupBy(F.xxhash64("word").alias("word")).count()
+    telling = often.select("pattern", "values", F.explode("words").alias("word")).join(counts, "word").where(F.col("values") >= MIN_TELLING * F.col("count"))
+    return often.where(F.size("words") == 0).select("pattern").union(telling.select("pattern").distinct())
+
+
+def trusted_patterns(announced: DataFrame, rounds: int = 3, min_known: int = 3, min_share: float = 0.8) -> DataFrame:
+    """Patterns that surround personal data, from rows (pattern, value, known).
+
+    A pattern's score is the mean belief in its distinct values: 1 for known ones, else the best score of a trusted
+    pattern that surrounds the value, else 0. A pattern is trusted if its score is at least `min_share` and the beliefs
+    add up to `min_known`. Returns (pattern, score).
     """
-    edges = identifiers.groupBy("label", "value").agg(F.max(F.col("known").cast("double")).alias("seed"))
+    edges = announced.groupBy("pattern", "value").agg(F.max(F.col("known").cast("double")).alias("seed"))
     edges = edges.transform(saved)
     believed = edges.withColumn("belief", F.col("seed"))
     for step in range(rounds):
-        labels = (believed.groupBy("label").agg(F.avg("belief").alias("score"), F.sum("belief").alias("support"))
-                  .where((F.col("score") >= min_share) & (F.col("support") >= min_known)).select("label", "score"))
+        trusted = (believed.groupBy("pattern").agg(F.avg("belief").alias("score"), F.sum("belief").alias("support"))
+                   .where((F.col("score") >= min_share) & (F.col("support") >= min_known)).select("pattern", "score"))
         if step < rounds - 1:
-            values = edges.join(labels, "label").groupBy("value").agg(F.max("score").alias("found"))
+            values = edges.join(trusted, "pattern").groupBy("value").agg(F.max("score").alias("found"))
             believed = edges.join(values, "value", "left").withColumn("belief", F.greatest("seed", F.coalesce("found", F.lit(0.0))))
-    return labels
+    return trusted
 
 
 def find_personal_data(texts: DataFrame) -> DataFrame:
@@ -112,11 +148,13 @@ def find_personal_data(texts: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     others = [F.col(f"`{c}`") for c in texts.columns if c != "text"]
-    found = texts.select(F.struct(*others).alias("of"), format_spans(text).alias("base"), labelled_identifiers(text).alias("labelled"),
+    found = texts.select(F.struct(*others).alias("of"), format_spans(text).alias("base"), identifiers(text).alias("identifiers"),
                          F.monotonically_increasing_id().alias("row")).transform(saved)
-    announced = found.where(F.size("labelled") > 0).select("row", "base", F.explode("labelled").alias("x")).select(
+    placed = found.where(F.size("identifiers") > 0).select("row", "base", F.explode("identifiers").alias("x")).select(
         "row", "x.*", F.exists("base", lambda b: (b.start < F.col("x.end")) & (b.end > F.col("x.start"))).alias("known"))
-    more = (announced.where(~F.col("known")).join(trusted_labels(announced), "label")
+    announced = placed.select("row", "start", "end", "value", "known", F.explode(patterns(F.col("label"), F.col("before"), F.col("after"))).alias("of")).select("*", "of.*")
+    announced = announced.join(telling_patterns(announced, texts), "pattern").select("row", "start", "end", "value", "known", "pattern").transform(saved)
+    more = (announced.where(~F.col("known")).join(trusted_patterns(announced), "pattern")
             .groupBy("row").agg(F.collect_set(F.struct("start", F.lit(4).alias("rank"), "end")).alias("more")))
     spans = F.array_sort(F.concat("base", F.coalesce("more", F.array().cast("array<struct<start:int,rank:int,end:int>>"))))
     return found.join(more, "row", "left").select("of.*", "base", spans.alias("spans"))

@@ -116,6 +116,17 @@ def test_personal_data_and_labels_that_announce_it(spark, odd_texts, no_texts):
     assert find_personal_data(no_texts).count() == 0
 
 
+def test_identifiers_are_found_by_the_plain_words_around_them(spark):
+    # Made-up numbers and addresses.
+    rows = [(i, f"In {1990 + i} you could call +1 (743) 555-38{i:02} after six.") for i in range(12)]
+    rows += [(20 + i, f"Write to ann{chr(97 + i)}@example.org for my passport.") for i in range(6)]
+    rows += [(30, "Or call 555 0142, we have 12 rooms."), (31, "They sent X123456 for my passport"), (32, "In 2020 we had 14 rooms.")]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", listed(F.col("spans")).alias("all"))
+    by_id = {r.doc_id: r["all"] for r in found.collect()}
+    assert (by_id[30], by_id[31], by_id[32]) == ("context:8:16", "context:10:17", "")
+    assert by_id[0] == "phone:23:40" and by_id[20] == "email:9:25"
+
+
 def test_toxic_sentences_are_learned_from_labels_of_texts(spark, odd_texts, no_texts):
     draw, rows = random.Random(4), []
     for i in range(600):
