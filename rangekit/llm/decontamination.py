@@ -51,6 +51,12 @@ def word_pairs(words: np.ndarray) -> np.ndarray:
     return np.unique(shingle_hashes(words, np.array([0, len(words)]), 2)[0])
 
 
+def question_and_answer(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Question and answer of an item; with two or three words, where a half has no pair, both are the whole item."""
+    middle = (len(words) + 1) // 2
+    return (words, words) if len(words) in (2, 3) else (words[:middle], words[middle:])
+
+
 def build_index(ids: list, texts: pa.Array, block_size: int = 16) -> Index:
     """Index of items; one longer than half a passage counts as several, each of which shows that it leaked."""
     words, rows, _ = words_of(texts)
@@ -69,7 +75,7 @@ def build_index(ids: list, texts: pa.Array, block_size: int = 16) -> Index:
     block_word, block = np.divmod(in_block, len(parts) // block_size + 1)
     most = np.maximum.reduceat(weight, start) if len(start) else weight
     return Index(distinct, np.searchsorted(word, np.arange(len(distinct) + 1)), item, weight, np.searchsorted(block_word, np.arange(len(distinct) + 1)), block, most,
-                 [(word_pairs(w[: (len(w) + 1) // 2]), word_pairs(w[(len(w) + 1) // 2 :])) for _, w in parts], [i for i, _ in parts], block_size)
+                 [tuple(map(word_pairs, question_and_answer(w))) for _, w in parts], [i for i, _ in parts], block_size)
 
 
 def summed(passage: np.ndarray, word: np.ndarray, first: np.ndarray, of: np.ndarray, weights: np.ndarray, kinds: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -103,6 +103,13 @@ def test_benchmark_items_are_found_in_any_case_and_place(spark, odd_texts, no_te
     assert find_leaks(odd_texts, benchmark.limit(0)).count() == len(ODD_TEXTS)
 
 
+def test_benchmark_items_of_two_and_three_words_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "blue whale"), (2, "northern right whale")], "item_id long, text string")
+    texts = [(1, "Here a Blue Whale, there none."), (2, "A northern right whale."), (3, "The whale is blue, right of the northern one.")]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, x.item_id) for r in found for x in r.leaks} == {(1, 1), (2, 2)}
+
+
 def test_personal_data_and_labels_that_announce_it(spark, odd_texts, no_texts):
     # Made-up addresses and numbers.
     rows = [(i, f"Phone: +1 (743) 555-38{i:02}") for i in range(12)] + [(20, "phone: 99-77-11"), (21, "\U0001f600 a@b.co 1.2.3.4 or 4994 2260 2090 0891 or 999.1.1.1")]
