@@ -33,8 +33,12 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     raw, mark = data.tobytes(), END_OF_TEXT.encode()
     at = raw.find(mark)
     while at >= 0:
-        new[at], new[at + 1 : at + len(mark)], new[at + len(mark)] = True, False, True
-        at = raw.find(mark, at + len(mark))
+        end = at + len(mark)
+        if np.searchsorted(offsets, at, "right") < np.searchsorted(offsets, end):  # it runs on into the next row
+            end = at + 1
+        else:
+            new[at], new[at + 1 : end], new[end] = True, False, True
+        at = raw.find(mark, end)
     return np.flatnonzero(new[:-1])
 
 
