@@ -14,10 +14,11 @@ from rangekit.functions.geometry import bbox, has_shape, is_empty, shape_hash
 from rangekit.functions.names import expand_synonyms
 from rangekit.operators.components import part_components
 from rangekit.operators.overlay import dissolve, union_areas
+from rangekit.operators.repair import repair_batches
 from rangekit.operators.rings import audit_batches, simplify_batches_fn
 from rangekit.operators.upsert import upsert_by_key
 from rangekit.session import saved
-from rangekit.sources.tables import GEOMETRY, read_master, read_primary, read_secondary
+from rangekit.sources.tables import GEOMETRY, read_master, read_primary, read_secondary, read_secondary_raw
 
 # Coordinate system of both catalogues; single records may declare another one.
 CATALOGUE_CRS = "EPSG:4326"
@@ -117,6 +118,27 @@ def simplify_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return simplify_records(catalogue_records(spark, folder))
 
 
+REPAIR_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("record_id", T.LongType()), T.StructField("repaired", T.BooleanType()),
+    T.StructField("area", T.DoubleType()), T.StructField("geometry", GEOMETRY)])
+
+
+def repair_geometries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record's shape, made sound where it was not, with its area.
+
+    Shapes are repaired where they are read; replayed records are dropped by their identifier afterwards.
+    """
+    primary = read_primary(spark, folder).select(F.lit("primary").alias("source"), F.col("feature_id").alias("record_id"), "geometry")
+    secondary = read_secondary_raw(spark, folder).select(F.lit("secondary").alias("source"), F.col("object_id").alias("record_id"), "geometry")
+    return primary.mapInArrow(repair_batches, REPAIR_SCHEMA).unionByName(secondary.mapInArrow(repair_batches, REPAIR_SCHEMA).dropDuplicates(["record_id"]))
+
+
+def write_repaired(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Write the repaired shapes of both catalogues as a table that merging can read, and return it."""
+    repair_geometries(spark, folder).write.partitionBy("source").parquet(target)
+    return spark.read.parquet(target)
+
+
 RANGE_KEYS = ["source", "sci_name"]
 RANGE_COLUMNS = ["source", "sci_name", "records", "nonempty", "area", "geometry"]
 
