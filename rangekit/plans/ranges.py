@@ -14,7 +14,7 @@ from rangekit.functions.geometry import bbox, has_shape, is_empty, shape_hash
 from rangekit.functions.names import expand_synonyms
 from rangekit.operators.components import part_components
 from rangekit.operators.overlay import dissolve, union_areas
-from rangekit.operators.repair import repair_batches
+from rangekit.operators.repair import drop_empty_regions, repair_batches
 from rangekit.operators.rings import audit_batches, simplify_batches_fn
 from rangekit.operators.upsert import upsert_by_key
 from rangekit.session import saved
@@ -225,6 +225,7 @@ def refresh_ranges(spark: SparkSession, folder: str, existing: DataFrame) -> Dat
 
 def range_part_components(spark: SparkSession, folder: str) -> DataFrame:
     """Separate pieces of each species' merged range: groups of records linked through touching
-    or overlapping shapes, with the size of the biggest group."""
-    recs = species_records(catalogue_records(spark, folder)).where(has_shape("geometry"))
+    or overlapping shapes, with the size of the biggest group.  Shapes without area count as empty."""
+    shaped = catalogue_records(spark, folder).where(has_shape("geometry")).select("source", "record_id", "raw_name", "geometry")
+    recs = species_records(shaped.mapInArrow(drop_empty_regions, shaped.schema))
     return part_components(recs.select(*RANGE_KEYS, "record_id", "geometry"), RANGE_KEYS)

@@ -85,20 +85,18 @@ def layer_dedup_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return layer.join(copies, "object_id").select(*LAYER_COLUMNS, "copies")
 
 
-def run_coverage_updates(spark: SparkSession, master: DataFrame, source: str, out_dir: str,
-                         files_per_batch: int | None = None) -> None:
-    """Keep per-name secondary coverage of the wanted list current as pieces arrive.
+def run_coverage_updates(spark: SparkSession, source: str, out_dir: str, files_per_batch: int | None = None) -> None:
+    """Keep the secondary coverage of every catalogue name current as pieces arrive.
 
-    ``master`` is static (row_pos, sci_name).  Each batch writes the changed names, with their
-    running totals, to ``out_dir/updates/batch_id=<n>``.
+    Each batch writes the changed names, with their running totals, to ``out_dir/updates/batch_id=<n>``.  Names that
+    nobody wants are counted too, so that the wanted list may grow between runs.
     """
-    wanted = master.where(F.col("sci_name").isNotNull()).select(F.col("sci_name").alias("name")).distinct()
     pieces = (secondary_stream(spark, source, files_per_batch)
               .select("object_id", "row_pos", "Scientific_Name")
               .dropDuplicates(["object_id"]))
     names = pieces.select("object_id", "row_pos", F.explode(F.array_distinct(
         F.transform(expand_synonyms("Scientific_Name"), lambda v: v["name"]))).alias("name"))
-    per_name = (names.join(wanted, "name").groupBy("name")
+    per_name = (names.where(F.col("name").isNotNull()).groupBy("name")
                 .agg(F.count(F.lit(1)).alias("pieces"), F.min("row_pos").alias("first_seen")))
     query = (per_name.writeStream.outputMode("update")
              .foreachBatch(_write_batch(f"{out_dir}/updates"))
@@ -143,6 +141,6 @@ def stream_coverage_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the secondary layer against the wanted list and return the current coverage."""
     source = stream_pattern(table_path(folder, "range_secondary"))
     master = read_master(spark, folder).select("row_pos", "sci_name")
-    out_dir = _job_dir(spark, "coverage_updates", source)
-    run_coverage_updates(spark, master, source, out_dir)
+    out_dir = _job_dir(spark, "coverage_of_names", source)
+    run_coverage_updates(spark, source, out_dir)
     return coverage_result(spark, master, out_dir)

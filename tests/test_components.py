@@ -6,7 +6,8 @@ import os
 
 from rangekit.operators.components import part_components
 from rangekit.plans import ranges
-from rangekit.sources.tables import GEOMETRY
+from rangekit.sources.tables import GEOMETRY, read_primary, read_secondary_raw
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -114,3 +115,14 @@ def test_equals_brute_force(spark, data_root):
         want[key] = (len(sizes), max(sizes.values()))
     got = {(r.source, r.sci_name): (r.parts, r.largest) for r in ranges.range_part_components(spark, folder).collect()}
     assert got == want
+
+
+def test_shapes_without_area_are_no_parts(spark, tiny, scratch_dir):
+    """All primary shapes but one are replaced by flat or doubled-back rings, made up for the test."""
+    flat = F.expr("array(array(array(named_struct('x', 0D, 'y', 0D), named_struct('x', 1D, 'y', 1D), named_struct('x', 2D, 'y', 2D), named_struct('x', 0D, 'y', 0D))))")
+    unit = F.expr("array(array(array(named_struct('x', 9D, 'y', 9D), named_struct('x', 9D, 'y', 10D), named_struct('x', 10D, 'y', 9D))))")
+    primary = read_primary(spark, tiny).withColumn("sci_name", F.when(F.col("row_pos") < 5, "Aus bus").otherwise("Cus dus"))
+    primary.withColumn("geometry", F.when(F.col("row_pos") == 1, unit).otherwise(flat)).write.parquet(f"{scratch_dir}/range_primary.parquet")
+    read_secondary_raw(spark, tiny).where("false").write.parquet(f"{scratch_dir}/range_secondary.parquet")
+    shards = primary.where("row_pos = 1").count()
+    assert [tuple(r) for r in ranges.range_part_components(spark, scratch_dir).collect()] == [("primary", "Aus bus", 1, shards)]

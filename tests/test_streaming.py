@@ -76,10 +76,11 @@ def test_coverage_updates_resume_and_match_batch(spark, odd, scratch_dir):
     master = read_master(spark, odd).select("row_pos", "sci_name")
     _pages(spark, odd, pages_dir, 0, 6)
     _move_pages_into(pages_dir, source, [0, 1])
-    streams.run_coverage_updates(spark, master, source, out, files_per_batch=1)
-    first = {r.row_pos: r.pieces for r in streams.coverage_result(spark, master, out).collect()}
+    streams.run_coverage_updates(spark, source, out, files_per_batch=1)
+    few = master.where("row_pos % 10 = 0")  # the wanted list grows between the runs
+    first = {r.row_pos: r.pieces for r in streams.coverage_result(spark, few, out).collect()}
     _move_pages_into(pages_dir, source, [2, 3, 4, 5])
-    streams.run_coverage_updates(spark, master, source, out, files_per_batch=1)
+    streams.run_coverage_updates(spark, source, out, files_per_batch=1)
     got = {r.row_pos: (r.sci_name, r.covered, r.pieces, r.first_seen)
            for r in streams.coverage_result(spark, master, out).collect()}
     want = _batch_coverage(spark, odd)
@@ -88,7 +89,7 @@ def test_coverage_updates_resume_and_match_batch(spark, odd, scratch_dir):
     updates = spark.read.parquet(os.path.join(out, "updates"))
     # Later batches re-emit only the names whose coverage changed.
     assert updates.groupBy("batch_id").count().count() >= 2
-    assert updates.count() < len(want) * updates.select("batch_id").distinct().count() or len(want) == 0
+    assert updates.count() < updates.select("name").distinct().count() * updates.select("batch_id").distinct().count()
 
 
 def test_registered_coverage_equals_batch(spark, tiny):
