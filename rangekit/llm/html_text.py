@@ -3,9 +3,11 @@
 A page is read as a stream of parser events and cut into lines at block tags. Each line has a ratio of text to
 tags; the ratios are smoothed with a Gaussian, and lines above a threshold taken from the page itself are content.
 The content region is the smallest element that holds all of the content; its lines are kept whole, short ones
-too. Elements that are never part of an article (menus, headers, footers, forms, scripts and those whose class,
-id or role says advert, sidebar, comment or the like) are left out before any of that. Ids are often made from headings,
-so that a part of an article can be called `related-work`: such a name counts only where the text is no prose either.
+too. Scripts and the like are never read. Elements that are seldom part of an article (menus, headers, footers, forms and
+those whose class, id or role says advert, sidebar, comment or the like) are marked, and left out before any of that, unless
+they hold the article: layouts are called `has-sidebar`, and whole pages stand in one form or in a menu that is never closed.
+Ids are often made from headings, so that a part of an article can be called `related-work`: such a name counts only where
+the text is no prose either.
 """
 
 from __future__ import annotations
@@ -26,15 +28,18 @@ figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li
 select summary table tbody td textarea tfoot th thead title tr ul""".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that hold no part of an article.
-LEFT_OUT = frozenset("""aside audio button canvas dialog footer form head iframe input menu nav noscript object script search select
-style svg template textarea title video""".split())
+#: Elements without text of an article.
+LEFT_OUT = frozenset("audio button canvas head iframe input noscript object script select style svg template textarea title video".split())
+#: Elements that are left out unless they hold the article.
+MARKED = frozenset("aside dialog footer form header menu nav search".split())
 #: Words in a class, id or role that mark such elements.
 LEFT_OUT_NAMES = re.compile(r"""(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|
     footer|footnav|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|pager|popup|promo\w*|related|replies|
     search|share|sharing|sidebar|sidenav|signup|social|sponsor\w*|subscribe|subscription|toolbar|topbar|widget)(?![a-z])""", re.X)
-#: Classes of blocks inside an article whose text can be prose, but is not the article's.
+#: Classes of blocks whose text can be prose, but is never the article's.
 OTHERS_TEXT = re.compile(r"(?<!\S)(ads?|advert\w*|comments?|consent|cookies?|disqus|gdpr|newsletter|promo\w*|replies|sponsor\w*)(?!\S)")
+#: Words in an id that stay a mark when the id has more words.
+NOT_TOPICS = re.compile(r"(?<![a-z])(ads?|advert\w*|comments?|consent|cookies?|disqus|footer|gdpr|newsletter|promo\w*|replies|sidebar|sidenav|sponsor\w*|subscribe)(?![a-z])")
 #: Elements whose id only says where a link leads.
 LINK_TARGETS = frozenset("a h1 h2 h3 h4 h5 h6".split())
 #: Prose has at least so many characters for each tag, and at most this share of them in links.
@@ -56,12 +61,17 @@ class Before(NamedTuple):
 
 
 class PageLines(HTMLParser):
-    """Lines of a page as (text, tags in it, region), regions as a tree given by `parents`."""
+    """Lines of a page as (text, tags in it, region), regions as a tree given by `parents`.
+
+    `marks` has one number for each region: 2 if its element is left out unless it holds an article, 1 if it also stays
+    where it holds nearly all prose of the page, else 0.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.parents, self.names = [0], [""]
+        self.parents, self.names, self.marks = [0], [""], [0]
+        self.linked = [0]  # characters in links by region
         self.open: list[tuple[str, int, bool, Before | None]] = []  # tag, region, left out, doubtful since
         self.parts: list[str] = []
         self.tags = 0
@@ -95,7 +105,8 @@ class PageLines(HTMLParser):
         if inside:
             certain = "role" in names or tag in BLOCKS and bool(OTHERS_TEXT.search(names.get("class", "")))
         else:
-            certain = bool(names) and (tag != "section" or list(names) != ["id"] or bool(LEFT_OUT_NAMES.fullmatch(names["id"])))
+            topic = tag in ("section", "div") and list(names) == ["id"] and not LEFT_OUT_NAMES.fullmatch(names["id"])
+            certain = bool(names) and not (topic and (tag == "section" or not NOT_TOPICS.search(names["id"])))
         return certain, bool(names) and not certain
 
     def leave(self, first: int) -> bool:
@@ -118,21 +129,29 @@ class PageLines(HTMLParser):
         if tag == "a":
             self.in_link = any(k == "href" for k, _ in attrs)
         region, out = self.open[-1][1:3] if self.open else (0, False)
-        before = None
+        before, mark = None, 0
         if out:
             pass
-        elif tag in LEFT_OUT or tag == "header" and not any(t in ("article", "main") for t, *_ in self.open):
+        elif tag in LEFT_OUT:
             out = True
+        elif tag in MARKED and (tag != "header" or not any(t in ("article", "main") for t, *_ in self.open)):
+            mark = 1 if tag in ("form", "menu", "nav", "search") else 2
         elif attrs and tag not in ("html", "body", "article", "main"):
-            out, doubtful = self.named_out(tag, attrs)
+            named, doubtful = self.named_out(tag, attrs)
             if doubtful:
                 before = Before(len(self.lines), self.parts, len(self.parts), self.tags, self.read)
-        self.count_tag(out)
+            elif named and tag in BLOCKS and not any(k == "class" and v and OTHERS_TEXT.search(v.lower()) for k, v in attrs):
+                mark = 1
+            else:
+                out = named
+        self.count_tag(out or mark > 0)
         if tag in VOID:
             return
-        if tag in REGIONS and not out:
+        if (tag in REGIONS or mark) and not out:
             self.parents.append(region)
             self.names.append(tag)
+            self.marks.append(mark)
+            self.linked.append(0)
             region = len(self.parents) - 1
         self.open.append((tag, region, out, before))
 
@@ -148,7 +167,10 @@ class PageLines(HTMLParser):
             self.in_link = False
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                self.count_tag(self.leave(i))
+                marked = self.marks[self.open[i][1]] > 0 and (i == 0 or self.open[i - 1][1] != self.open[i][1])
+                self.count_tag(self.leave(i) or marked)
+                if marked:
+                    self.tags = 0
                 break
             if self.open[i][0] in REGIONS and tag not in REGIONS and tag not in ("html",):
                 break
@@ -159,6 +181,7 @@ class PageLines(HTMLParser):
             chars, linked, tags = self.read
             size = len(data.strip())
             self.read = chars + size, linked + size * self.in_link, tags
+            self.linked[self.open[-1][1] if self.open else 0] += size * self.in_link
 
     def close(self) -> None:
         super().close()
@@ -185,14 +208,52 @@ def within(region: int, parents: list[int]) -> np.ndarray:
     return inside
 
 
-def content_region(lines: list[tuple[str, int, int]], parents: list[int], names: list[str]) -> int:
-    """The only article or main element, else the smallest element that holds all lines above the threshold."""
+def dense_text(lines: list[tuple[str, int, int]], parents: list[int]) -> list[float]:
+    """Characters in lines above the threshold, by region."""
     sizes = np.array([len(text) for text, _, _ in lines], float)
     ratios = smoothed(sizes / np.maximum([tags for _, tags, _ in lines], 1))
     dense = sizes * (ratios >= min(ratios.std(), ratios.mean()))
-    held = np.bincount([region for *_, region in lines], dense, len(parents)).tolist()
+    return np.bincount([region for *_, region in lines], dense, len(parents)).tolist()
+
+
+def summed(own: list[float], parents: list[int]) -> list[float]:
+    """What each region has with all regions inside it."""
+    own = list(own)
     for region in range(len(parents) - 1, 0, -1):
-        held[parents[region]] += held[region]
+        own[parents[region]] += own[region]
+    return own
+
+
+def lines_to_judge(page: PageLines) -> list[tuple[str, int, int]]:
+    """Lines outside marked elements, after the marks are taken from those that hold the article.
+
+    That is the case if every article or main element with dense text is marked, or, without such an element, nearly all prose.
+    """
+    marks, parents = page.marks, page.parents
+    if not any(marks):
+        return page.lines
+    dense = dense_text(page.lines, parents)
+    held, linked = summed(dense, parents), summed(page.linked, parents)
+    named = [name in ("article", "main") for name in page.names]
+    articles = summed([h * n for h, n in zip(held, named)], parents)
+    while True:
+        hidden = [False]
+        for region in range(1, len(parents)):
+            hidden.append(marks[region] > 0 or hidden[parents[region]])
+        visible = summed([0 if h else d for h, d in zip(hidden, dense)], parents)
+        outermost = [r for r in range(1, len(parents)) if marks[r] and not hidden[parents[r]]]
+        free = any(n and v > 0 for n, v in zip(named, visible))
+        around = [r for r in outermost if articles[r] > 0]
+        if not free and not around:
+            around = [r for r in outermost if marks[r] == 1 and held[r] > 10 * visible[0] and linked[r] <= MAX_LINK_SHARE * held[r]]
+        if free or not around:
+            return [line for line in page.lines if not hidden[line[2]]]
+        marks[max(around, key=lambda r: (articles[r], held[r]))] = 0
+
+
+def content_region(lines: list[tuple[str, int, int]], parents: list[int], names: list[str]) -> int:
+    """The only article or main element, else the smallest element that holds all lines above the threshold."""
+    held = summed(dense_text(lines, parents), parents)
     top = 0
     for name in ("main", "article"):
         inside = within(top, parents)
@@ -211,10 +272,11 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html)
     page.close()
-    if not page.lines:
+    lines = lines_to_judge(page) if page.lines else []
+    if not lines:
         return ""
-    inside = within(content_region(page.lines, page.parents, page.names), page.parents)
-    return "\n".join(text for text, _, r in page.lines if inside[r])
+    inside = within(content_region(lines, page.parents, page.names), page.parents)
+    return "\n".join(text for text, _, r in lines if inside[r])
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

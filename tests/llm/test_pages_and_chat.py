@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from hashlib import sha256
 
+import pytest
+
+from rangekit.llm import html_text
 from rangekit.llm.chat import prefix_examples, read_back
 from rangekit.llm.html_text import extract_main_text, main_text
 
@@ -39,6 +43,40 @@ def test_parts_of_an_article_may_be_called_like_menus():
     assert main_text(f'<body><p>{prose}</p><section id="related-work"><p>{prose}</p></section></body>').split("\n") == [prose] * 2
 
 
+LINKS = '<a href="/1">Home</a><a href="/2">News</a>'
+LAYOUTS = {
+    "one form around the page": '<form id="aspnetForm"><nav>{links}</nav>{article}<footer>{other}</footer></form>',
+    "a layout with a sidebar": '<div class="layout has-sidebar">{article}<div class="sidebar"><p>{other}</p></div></div>',
+    "a closed menu": '<div class="page menu-closed"><nav>{links}</nav>{article}</div>',
+    "a menu that never ends": "<nav><ul><li>{links}</ul>{article}<footer>{other}</footer>",
+    "an id from a heading": '<nav>{links}</nav><div id="social-history">{article}</div><aside><p>{other}</p></aside>',
+    "comments longer than the article": '<div class="content with-sidebar">{article}<ol class="comments">{comments}</ol></div>',
+    "a cookie notice": '<header>{links}</header><div>{article}</div><div class="cookie-notice"><p>{other}</p><p>{other}</p></div>',
+}
+
+
+@pytest.mark.parametrize("tag", ["article", "main", "div", "section"])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_an_article_is_found_in_every_layout(layout, tag):
+    """Made-up pages around known articles, with and without an element that says where the article is."""
+    draw = random.Random(layout)
+    for _ in range(20):
+        paragraphs = [" ".join(draw.choices(["word", "article", "longer", "Étude", "of", "the"], k=draw.randrange(12, 60))) for _ in range(draw.randrange(3, 9))]
+        other = "Another text that is not part of it, in a few more words than a menu has."
+        comments = f"<li><article><p>{other}</p></article></li>" * (20 if tag in ("article", "main") else 1)
+        article = f"<{tag}><h1>Title</h1>{''.join(f'<p>{p}</p>' for p in paragraphs)}</{tag}>"
+        page = LAYOUTS[layout].format(links=LINKS, article=article, other=other, comments=comments)
+        assert main_text(f"<html><body>{page}</body></html>").split("\n") == ["Title", *paragraphs]
+
+
+def test_density_decides_where_no_element_names_the_article(monkeypatch):
+    prose = "A paragraph of the article, with enough words in it to count as text, and then some more."
+    page = f"<body><div>{''.join(f'<span><b>{i}</b></span><br>' for i in range(12))}</div><div><h1>A</h1><h2>B</h2><h2>C</h2><h2>D</h2><p>{prose}</p><p>{prose}</p></div></body>"
+    assert main_text(page) == f"A\nB\nC\nD\n{prose}\n{prose}"
+    monkeypatch.setattr(html_text, "smoothed", lambda ratios: ratios * 0 + 1)
+    assert main_text(page).startswith("0\n1\n")
+
+
 def test_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "plain words", "x"), (4, "plain words", "x")], "page_id long, html string, text string")
     assert sorted((r.page_id, r.text) for r in extract_main_text(pages).collect())[-2:] == [(4, "plain words")] * 2
