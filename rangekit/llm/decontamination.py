@@ -3,7 +3,7 @@
 The benchmark is indexed, not the corpus: each item is a short document, and each passage of a training text is a query.
 A passage must reach a share of the score that the item gives itself. As in block-max WAND, items stand in blocks
 with the largest weight of each word in the block; a passage whose bound for a block stays below the threshold is not
-scored against its items. Bounds and scores of all passages are summed in arrays. What is found must then hold the words
+scored against its items. Bounds and scores are summed in arrays, for as many passages at a time as fit in them. What is found must then hold the words
 of the item's question (its first half) and answer (its second half) in their order, pair by pair.
 """
 
@@ -23,6 +23,8 @@ from rangekit.llm.words import PUNCTUATION, hash_spans, shingle_hashes, slices,
 #: Words of a passage; the next one starts half a passage later, so that every run of half that length is in one.
 PASSAGE, HALF = 128, 64
 K1, B = 1.2, 0.75
+#: Numbers that are summed at a time.
+SUMMED = 1 << 21
 
 
 class Index(NamedTuple):
@@ -78,15 +80,51 @@ def build_index(ids: list, texts: pa.Array, block_size: int = 16) -> Index:
                  [tuple(map(word_pairs, question_and_answer(w))) for _, w in parts], [i for i, _ in parts], block_size)
 
 
-def summed(passage: np.ndarray, word: np.ndarray, first: np.ndarray, of: np.ndarray, weights: np.ndarray, kinds: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(passage, item or block, sum) of the weights of each passage's words, where that is at least `least`."""
+def postings(word: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all postings of the words, and for each the place of its word."""
     count = first[word + 1] - first[word]
     ends = np.cumsum(count)
-    at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[word] - ends + count, count)
-    places, back = np.unique(passage, return_inverse=True)
-    total = np.bincount(np.repeat(back, count) * kinds + of[at], weights[at], len(places) * kinds)
-    found = np.flatnonzero(total >= least - 1e-9)
-    return places[found // kinds], found % kinds, total[found]
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[word] - ends + count, count), np.repeat(np.arange(len(word)), count)
+
+
+def runs(passage: np.ndarray, cost: np.ndarray) -> Iterator[slice]:
+    """Cut terms, sorted by passage, into runs of whole passages that cost at most SUMMED, or one passage each."""
+    ends, borders, start = np.cumsum(cost), np.append(np.flatnonzero(np.diff(passage)) + 1, len(passage)), 0
+    while start < len(passage):
+        most = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + SUMMED, "right"))
+        at = int(np.searchsorted(borders, most, "right")) - 1
+        stop = int(borders[at]) if at >= 0 and borders[at] > start else int(borders[np.searchsorted(borders, start, "right")])
+        yield slice(start, stop)
+        start = stop
+
+
+def best_pairs(index: Index, passage: np.ndarray, word: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(passage, item, score) of those with at least `least`, from the distinct words (`passage`, `word`) of all passages."""
+    blocks, size = len(index.ids) // index.block_size + 1, index.block_size
+    opens = np.append(True, passage[1:] != passage[:-1])[: len(passage)]
+    number = np.cumsum(opens) - 1
+    for run in runs(number, np.diff(index.block_first)[word] + blocks * opens):
+        back, own_word = number[run] - number[run.start], word[run]
+        places = passage[run][opens[run]]
+        at, term = postings(own_word, index.block_first)
+        bound = np.bincount(back[term] * blocks + index.blocks[at], index.block_weights[at], len(places) * blocks)
+        hopeful = np.flatnonzero(bound >= least - 1e-9)
+        if not len(hopeful):
+            continue
+        place = np.full(len(bound), -1, np.int32)  # of each hopeful (passage, block) pair
+        place[hopeful] = np.arange(len(hopeful))
+        some = np.bincount(hopeful // blocks, minlength=len(places))
+        kept = some[back] > 0
+        back, own_word, first = back[kept], own_word[kept], opens[run][kept]
+        for part in runs(back, np.diff(index.item_first)[own_word] + size * some[back] * first):
+            at, term = postings(own_word[part], index.item_first)
+            pair = place[back[part][term] * blocks + index.items[at] // size]
+            scored = pair >= 0
+            low, high = np.searchsorted(hopeful, [back[part][0] * blocks, (back[part][-1] + 1) * blocks])
+            total = np.bincount((pair[scored] - low) * size + index.items[at[scored]] % size, index.item_weights[at[scored]], (high - low) * size)
+            found = np.flatnonzero(total >= least - 1e-9)
+            pair = hopeful[low + found // size]
+            yield places[pair // blocks], pair % blocks * size + found % size, total[found]
 
 
 def search(index: Index, texts: pa.Array, min_score: float, min_overlap: float) -> list[dict]:
@@ -106,13 +144,7 @@ def search(index: Index, texts: pa.Array, min_score: float, min_overlap: float)
     earlier = ~starts_row[half]  # passage p holds the halves p and p + 1 of a row
     terms = np.unique(np.concatenate([half, half[earlier] - 1]) * len(index.words) + np.concatenate([place[known], place[known][earlier]]))
     passage, word = np.divmod(terms, len(index.words))
-    blocks = len(index.ids) // index.block_size + 1
-    hopeful, block, _ = summed(passage, word, index.block_first, index.blocks, index.block_weights, blocks, min_score)
-    if not len(hopeful):
-        return leaks
-    kept = np.isin(passage, hopeful)
-    found = summed(passage[kept], word[kept], index.item_first, index.items, index.item_weights, len(index.ids), min_score)
-    for p, item, score in zip(*(x.tolist() for x in found)):
+    for p, item, score in (x for found in best_pairs(index, passage, word, min_score) for x in zip(*(part.tolist() for part in found))):
         row = int(np.searchsorted(first_half, p, "right")) - 1
         start = rows[row] + (p - first_half[row]) * HALF
         own = word_pairs(words[start : min(start + PASSAGE, rows[row + 1])])

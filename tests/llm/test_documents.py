@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
@@ -9,9 +10,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from rangekit.llm import decontamination
 from rangekit.llm.decontamination import find_leaks
 from rangekit.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from rangekit.llm.order_minhash import edited_fingerprints, fingerprint, likeness
@@ -222,3 +226,44 @@ def test_repeated_strings_are_removed_but_for_the_first(spark, odd_texts, no_tex
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
     assert remove_repeated_text(odd_texts).count() == len(ODD_TEXTS)
     assert remove_repeated_text(no_texts).count() == 0
+
+
+def plain_leaks(items: list[tuple], text: str, min_score: float, min_overlap: float) -> dict:
+    """Items of up to 64 words in a text, each passage scored against each item."""
+    parts = [(i, re.findall(r"\w+", t.lower())) for i, t in items]
+    held = Counter(w for _, words in parts for w in set(words))
+    mean = sum(len(words) for _, words in parts) / len(parts)
+
+    def weight(w, words):
+        often = words.count(w)
+        return math.log1p((len(parts) - held[w] + 0.5) / (held[w] + 0.5)) * often * 2.2 / (often + 1.2 * (0.25 + 0.75 * len(words) / mean))
+
+    words, found = re.findall(r"\w+", text.lower()), {}
+    for start in range(0, len(words), 64):
+        passage = words[start : start + 128]
+        pairs = set(zip(passage, passage[1:]))
+        for i, item in parts:
+            score = sum(weight(w, item) for w in set(item) & set(passage)) / sum(weight(w, item) for w in set(item))
+            halves = [set(zip(h, h[1:])) for h in (item[: (len(item) + 1) // 2], item[(len(item) + 1) // 2 :])]
+            if score >= min_score and all(len(h & pairs) >= min_overlap * len(h) for h in halves):
+                found[i] = max(score, found.get(i, 0))
+    return found
+
+
+@pytest.mark.parametrize("summed", [decontamination.SUMMED, 500])
+def test_leaks_equal_a_score_of_all_passages_and_items(monkeypatch, summed):
+    monkeypatch.setattr(decontamination, "SUMMED", summed)
+    draw = random.Random(9)
+    items = [(i, " ".join(draw.choices(WORDS, weights=range(400, 0, -1), k=draw.randrange(6, 60)))) for i in range(150)]
+    texts = []
+    for _ in range(60):
+        words = draw.choices(WORDS, weights=range(400, 0, -1), k=draw.randrange(0, 500))
+        for _ in range(draw.randrange(3)):
+            leak = [w if draw.random() < 0.85 else "x" for w in draw.choice(items)[1].split()]
+            words[(at := draw.randrange(len(words) + 1)) : at] = leak
+        texts.append(" ".join(words))
+    index = decontamination.build_index([i for i, _ in items], pa.array([t for _, t in items]))
+    found = decontamination.search(index, pa.array(texts), 0.6, 0.6)
+    expected = [plain_leaks(items, t, 0.6, 0.6) for t in texts]
+    assert sum(map(len, expected)) > 20
+    assert [{i: round(s, 6) for i, s in f.items()} for f in found] == [{i: round(s, 6) for i, s in e.items()} for e in expected]
