@@ -2,7 +2,7 @@
 
 Counting takes two passes over the texts. The first counts words and pairs of neighbouring words by their hash. The
 second sends the words that follow every frequent pair to the task that this leading pair belongs to; an infrequent pair
-is abandoned, with all phrases that begin with it. Repeats within a slice of the texts travel as one row with a number,
+is abandoned, with all phrases that hold it. Repeats within a task travel as one row with a number,
 and the few pairs with more rows than a task should take are dealt out by their third word as well.
 
 Each task then sorts pointers to its rows by multikey three-way quicksort: the rows at hand are parted into those whose
@@ -30,7 +30,9 @@ LONGEST = 5
 LOOKED_UP = 1 << 22
 #: Rows that a sorting task takes.
 TASK_ROWS = 1 << 21
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 21
+#: Hashes, and half as many rows, that a task gathers before it adds up equal ones.
+GATHERED = 1 << 21
 _ENDS_WORD = np.isin(np.arange(256), list(b"\x20\x09"))
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\x0a\x0b\x0c\x0d"))
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -78,10 +80,19 @@ def words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
 
 
 def count_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: hashes of words and pairs, with how often each occurs in a slice."""
+    """mapInArrow body: hashes of words and pairs, with how often each occurs in a run of slices."""
+    gathered: list[np.ndarray] = []
+
+    def counted() -> pa.RecordBatch:
+        keys, many = np.unique(np.concatenate([*gathered, np.zeros(0, np.uint64)]), return_counts=True)
+        gathered.clear()
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(many)], ["lead", "many"])
+
     for _, words in words_by_language(batches):
-        keys, many = np.unique(np.concatenate([words.keys(1)[1], words.keys(2)[1]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(many)], ["lead", "many"])
+        gathered += [words.keys(1)[1], words.keys(2)[1]]
+        if sum(map(len, gathered)) > GATHERED:
+            yield counted()
+    yield counted()
 
 
 def _isin(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -97,26 +108,41 @@ def route_phrases(known: np.ndarray | None, crowded: np.ndarray):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: list[pa.RecordBatch] = []
+        for made in slice_rows(batches):
+            gathered.append(made)
+            if sum(map(len, gathered)) > GATHERED // 2:
+                added = added_up(gathered)
+                gathered = added if sum(map(len, added)) < GATHERED // 4 else []
+                yield from added if not gathered else []
+        yield from added_up(gathered)
+
+    def slice_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words in words_by_language(batches):
+            at2, lead2 = words.keys(2)
+            size = words.following
+            if known is not None:  # a frequent phrase has no infrequent pair inside
+                frequent = np.zeros(len(size) + LONGEST, bool)
+                frequent[at2] = _isin(lead2, known)
+                size = 1 + np.logical_and.accumulate([frequent[i : i + len(size)] for i in range(LONGEST - 1)]).sum(axis=0)
             at, lead = words.keys(1)
             parts = [(at, lead, lead, 1, np.ones(len(at), np.int64))]
-            at, lead = words.keys(2)
-            hot = _isin(lead, crowded)
-            parts += [(at[~hot], lead[~hot], lead[~hot], 2, words.following[at[~hot]]), (at[hot], lead[hot], lead[hot], 2, np.full(hot.sum(), 2))]
+            hot = _isin(lead2, crowded)
+            parts += [(at2[~hot], lead2[~hot], lead2[~hot], 2, size[at2[~hot]]), (at2[hot], lead2[hot], lead2[hot], 2, np.full(hot.sum(), 2))]
             at3, route = words.keys(3)
-            lead = lead[np.searchsorted(at, at3)]
-            hot = _isin(lead, crowded)
-            parts.append((at3[hot], lead[hot], route[hot], 3, words.following[at3[hot]]))
+            lead = lead2[np.searchsorted(at2, at3)]
+            hot = _isin(lead, crowded) & (size[at3] > 2)
+            parts.append((at3[hot], lead[hot], route[hot], 3, size[at3[hot]]))
             rows = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.int64),) * 4]
-            for at, lead, route, depth, size in parts:
+            for at, lead, route, depth, own in parts:
                 if known is not None:
                     keep = _isin(lead, known)
-                    at, lead, route, size = at[keep], lead[keep], route[keep], size[keep]
+                    at, lead, route, own = at[keep], lead[keep], route[keep], own[keep]
                 total = words.words[at]
                 for i in range(1, LONGEST):
-                    total = np.where(size > i, mix(total * _STEP + words.hashes[np.minimum(at + i, len(words.hashes) - 1)]), total)
+                    total = np.where(own > i, mix(total * _STEP + words.hashes[np.minimum(at + i, len(words.hashes) - 1)]), total)
                 _, first, many = np.unique(total, return_index=True, return_counts=True)
-                rows.append((lead[first].view(np.int64), route[first].view(np.int64), at[first], size[first], np.full(len(first), depth), many))
+                rows.append((lead[first].view(np.int64), route[first].view(np.int64), at[first], own[first], np.full(len(first), depth), many))
             lead, route, at, size, depth, many = (np.concatenate(x) for x in zip(*rows))
             phrases = words.phrases(at, size).cast(pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(lead), pa.array(route), pa.array([lang] * len(at), pa.string()), pa.array(depth.astype(np.int32)), phrases, pa.array(many.astype(np.int64))], ROUTED)
@@ -128,6 +154,14 @@ def route_phrases(known: np.ndarray | None, crowded: np.ndarray):
 ROUTED = ["lead", "route", "lang", "depth", "phrase", "many"]
 
 
+def added_up(rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """One row for equal phrases of the same depth, with the sum of their numbers."""
+    if not rows:
+        return []
+    groups = pa.Table.from_batches(rows).group_by(ROUTED[:-1], use_threads=False).aggregate([("many", "sum")])
+    return groups.rename_columns({"many_sum": "many"}).select(ROUTED).combine_chunks().to_batches()
+
+
 def frequent_prefixes(columns: np.ndarray, many: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """Sort rows of numbers by multikey three-way quicksort; yields (row, depth, count) for each frequent prefix.
 
