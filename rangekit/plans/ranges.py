@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from rangekit.functions.geometry import bbox, has_shape, is_empty, shape_hash
 from rangekit.functions.names import expand_synonyms
 from rangekit.operators.components import part_components
+from rangekit.operators.grid import cells_of_batches
 from rangekit.operators.overlay import dissolve, union_areas
 from rangekit.operators.repair import drop_empty_regions, repair_batches
 from rangekit.operators.rings import audit_batches, simplify_batches_fn
@@ -229,3 +230,20 @@ def range_part_components(spark: SparkSession, folder: str) -> DataFrame:
     shaped = catalogue_records(spark, folder).where(has_shape("geometry")).select("source", "record_id", "raw_name", "geometry")
     recs = species_records(shaped.mapInArrow(drop_empty_regions, shaped.schema))
     return part_components(recs.select(*RANGE_KEYS, "record_id", "geometry"), RANGE_KEYS)
+
+
+RICHNESS_CELL = 0.5
+
+
+def species_richness_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """How many species reach each half-degree cell, in all and by catalogue.
+
+    Cells are found where shapes are read, and only (species, cell) pairs are shuffled; replayed records add none.
+    """
+    name = expand_synonyms("raw_name")[0]["name"]
+    primary = read_primary(spark, folder).select(F.lit(True).alias("in_primary"), F.col("sci_name").alias("raw_name"), "geometry")
+    secondary = read_secondary_raw(spark, folder).select(F.lit(False).alias("in_primary"), F.col("Scientific_Name").alias("raw_name"), "geometry")
+    shapes = primary.unionByName(secondary).where(has_shape("geometry")).select("in_primary", name.alias("species"), "geometry").where(F.col("species").isNotNull())
+    cells = shapes.mapInArrow(cells_of_batches(RICHNESS_CELL, ["in_primary", "species"]), "in_primary boolean, species string, cell_x int, cell_y int")
+    pairs = cells.groupBy("cell_x", "cell_y", "species").agg(F.max("in_primary").alias("primary"), F.max(~F.col("in_primary")).alias("secondary"))
+    return pairs.groupBy("cell_x", "cell_y").agg(F.count(F.lit(1)).alias("species"), F.count_if("primary").alias("primary"), F.count_if("secondary").alias("secondary"))
