@@ -1,24 +1,28 @@
 """Dense 1-based positions over a global order, computed without a single-partition window.
 
 ``Window.orderBy(...)`` with no partition moves every row into one task.  Here each row gets a
-*bucket*: the number of boundary keys below its sort key, where the boundaries are quantiles of
-a small seeded sample of the keys (a few thousand at most, collected once).  Buckets are
-ordered like the keys, so a position is the row's ``row_number`` inside its bucket plus the rows
-of all earlier buckets, taken from a table with one row per bucket (or per group and bucket).
-A hot group spreads over many buckets because the boundaries are quantiles of (group, order).
-
-The bucket is a pure function of the data and the fixed boundaries, so every branch of the
-plan that recomputes it agrees, however Catalyst prunes or adaptive execution re-partitions.
+*bucket*, and buckets are ordered like the rows, so a position is the row's ``row_number`` inside
+its bucket plus the rows of all earlier buckets.
+
+Where the order rests on a position in a file (``position``), a bucket is a stretch of that file,
+and nothing runs while the plan is built.  For other orders the buckets lie between boundary keys,
+quantiles of a small seeded sample (a few thousand keys at most, collected once).  Either way the
+bucket depends on the data only, so every branch of the plan that recomputes it agrees.
+
+The length of a bucket is read off its last row, taken with all its columns: both branches of the
+plan then read the same columns in the same order, and Spark shuffles and sorts the rows once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES_PER_BUCKET = 20
+# File positions that share a bucket.
+BUCKET_POSITIONS = 16384
 
 
 def _as_cols(cols: Sequence) -> list[Column]:
@@ -57,44 +61,49 @@ def _with_bucket(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
     return keyed.withColumn("_bucket", bucket(0, len(bounds))).drop("_key")
 
 
-def ordinal(df: DataFrame, order: Sequence, partition_by: Sequence[str] = (), name: str = "pos") -> DataFrame:
+def _numbered(df: DataFrame, order: Sequence, groups: list[str], position: str | None, marks: dict[str, Callable]) -> tuple[DataFrame, DataFrame]:
+    """Rows with ``_bucket``, ``_idx`` (their number in it) and the window columns ``marks``, and the last row of each bucket."""
+    if position is None:
+        t = _with_bucket(df, _as_cols(groups) + _as_cols(order))
+    else:
+        lead = list(order)[:list(order).index(position)]
+        t = df.withColumn("_bucket", F.struct(*lead, F.floor(F.col(position) / F.lit(BUCKET_POSITIONS)).alias("_stretch")))
+    local = Window.partitionBy(*groups, "_bucket").orderBy(*_as_cols(order))
+    t = t.select("*", F.row_number().over(local).alias("_idx"), *[m(local).alias(k) for k, m in marks.items()])
+    last = t.groupBy(*groups, "_bucket").agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in t.columns]), "_idx").alias("_last"))
+    return t, last
+
+
+def _with_earlier(t: DataFrame, last: DataFrame, groups: list[str], earlier: Column) -> DataFrame:
+    """Add ``_before``: the aggregate ``earlier`` of the last rows of all earlier buckets of the group."""
+    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = last.select(*[F.col(g).alias(f"_of_{g}") for g in groups], F.col("_bucket").alias("_of_bucket"), earlier.over(before).alias("_before"))
+    same = [t[g].eqNullSafe(F.col(f"_of_{g}")) for g in groups] + [t["_bucket"].eqNullSafe(F.col("_of_bucket"))]
+    return t.join(per_bucket, same).drop("_of_bucket", *[f"_of_{g}" for g in groups])
+
+
+def ordinal(df: DataFrame, order: Sequence, partition_by: Sequence[str] = (), name: str = "pos", position: str | None = None) -> DataFrame:
     """Add ``name``: 1-based position of each row by ``order`` within its ``partition_by`` group.
 
     ``order`` should make rows unique within a group; ties get distinct but arbitrary positions.
+    ``position`` names the column of ``order`` that holds a position in a file, which few rows share.
     """
     groups = list(partition_by)
-    t = _with_bucket(df, _as_cols(groups) + _as_cols(order))
-    local = Window.partitionBy("_bucket", *groups).orderBy(*_as_cols(order))
-    t = t.withColumn("_idx", F.row_number().over(local))
-    counts = t.groupBy("_bucket", *groups).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", *groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    if groups:
-        cond = [t[g].eqNullSafe(offsets[g]) for g in groups] + [t["_bucket"] == offsets["_bucket"]]
-        out = t.join(offsets, cond).drop(*[offsets[g] for g in groups]).drop(offsets["_bucket"])
-    else:
-        # One row per bucket: a bounded table, safe to broadcast.
-        out = t.join(F.broadcast(offsets), "_bucket")
-    return out.withColumn(name, F.col("_before") + F.col("_idx")).drop("_bucket", "_idx", "_before")
+    t, last = _numbered(df, order, groups, position, {})
+    out = _with_earlier(t, last, groups, F.sum("_last._idx"))
+    return out.withColumn(name, F.coalesce("_before", F.lit(0)) + F.col("_idx")).drop("_bucket", "_idx", "_before")
 
 
 def prior_max(df: DataFrame, value: str, order: Sequence, partition_by: Sequence[str] = (),
-              name: str = "prior_max") -> DataFrame:
+              name: str = "prior_max", position: str | None = None) -> DataFrame:
     """Add ``name``: the largest ``value`` over rows strictly before each row in ``order``.
 
-    A window runs inside each (group, bucket), and a small table of per-bucket maxima carries
-    the mark across buckets.  Nulls are ignored; the first row of a group gets null.
+    A window runs inside each (group, bucket), and the mark at the end of each bucket is carried
+    on to the next.  Nulls are ignored; the first row of a group gets null.  ``position`` is that of ``ordinal``.
     """
     groups = list(partition_by)
-    t = _with_bucket(df, _as_cols(groups) + _as_cols(order))
-    local = Window.partitionBy(*groups, "_bucket").orderBy(*_as_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
-    t = t.withColumn("_local", F.max(value).over(local))
-    per_bucket = t.groupBy(*groups, "_bucket").agg(F.max(value).alias("_bmax"))
-    carry = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*groups, "_bucket", F.max("_bmax").over(carry).alias("_carry"))
-    if groups:
-        cond = [t[g].eqNullSafe(per_bucket[g]) for g in groups] + [t["_bucket"] == per_bucket["_bucket"]]
-        out = t.join(per_bucket, cond, "left").drop(*[per_bucket[g] for g in groups]).drop(per_bucket["_bucket"])
-    else:
-        out = t.join(F.broadcast(per_bucket), "_bucket", "left")
-    return out.withColumn(name, F.greatest("_local", "_carry")).drop("_bucket", "_local", "_carry")
+    start = Window.unboundedPreceding
+    marks = {"_local": lambda w: F.max(value).over(w.rowsBetween(start, -1)), "_upto": lambda w: F.max(value).over(w.rowsBetween(start, 0))}
+    t, last = _numbered(df, order, groups, position, marks)
+    out = _with_earlier(t, last, groups, F.max("_last._upto"))
+    return out.withColumn(name, F.greatest("_local", "_before")).drop("_bucket", "_idx", "_before", *marks)

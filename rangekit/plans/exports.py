@@ -188,7 +188,7 @@ def matched_features(spark: SparkSession, folder: str, keep_all: bool = False) -
     rows = rows.withColumnRenamed("name", "sci_name")
     master_names = read_master(spark, folder).where(F.col("sci_name").isNotNull()).select("sci_name").distinct()
     rows = rows.join(master_names, "sci_name", "left_semi")
-    rows = ordinal(rows, ["shard", "row_pos", "variant"], name="seq")
+    rows = ordinal(rows, ["shard", "row_pos", "variant"], name="seq", position="row_pos")
     lead = ["feature_id", "shard", "row_pos", "sci_name", "raw_name", "common_name", "seq"]
     if keep_all:
         return rows.select(*lead, *[c for c in p.columns if c not in lead])
@@ -213,7 +213,7 @@ def matched_pieces(spark: SparkSession, folder: str, keep_all: bool = False) ->
         F.col("sci_name").alias("Scientific_Name")).distinct()
     wanted_names = master_names.join(prim, "Scientific_Name", "left_anti")
     rows = rows.join(wanted_names, "Scientific_Name", "left_semi")
-    rows = ordinal(rows, ["row_pos", "variant"], name="seq")
+    rows = ordinal(rows, ["row_pos", "variant"], name="seq", position="row_pos")
     lead = ["object_id", "row_pos", "Scientific_Name", "raw_name", "Common_Name", "empty", "seq"]
     if keep_all:
         return rows.select(*lead, *[c for c in s.columns if c not in lead])

@@ -7,7 +7,7 @@ shuffle whose size is the number of distinct names, and only then joined to the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rangekit.functions.names import deletion_keys, fold, normal_form, short_name, whitespace_flags
@@ -115,14 +115,20 @@ def _lists(m: DataFrame, kind: str) -> DataFrame:
 
 
 def _side_by_side(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    m = match_table(spark, folder)
-    lists = _lists(m, kind)
-    prim = ordinal(lists.where(F.col("list_source") != "secondary"), ["list_source", "row_pos"])
-    sec = ordinal(lists.where(F.col("list_source") == "secondary"), ["row_pos"])
-    positions = ordinal(master_table(spark, folder).select("row_pos"), ["row_pos"]).select("pos")
-    return (positions.join(prim.select("pos", F.col("name").alias("primary")), "pos", "full")
-            .join(sec.select("pos", F.col("name").alias("secondary")), "pos", "full")
-            .select("pos", "primary", "secondary"))
+    """Both catalogues' lists beside each other, in as many rows as the master list has; all are numbered in one pass."""
+    m = match_table(spark, folder, named_only=False)
+    name = F.col("sci_name" if kind == "full" else "short_name")
+
+    def entry(column: str, part: int, value: Column) -> Column:
+        return F.struct(F.lit(column).alias("column"), F.lit(part).alias("part"), value.alias("name"))
+
+    entries = F.array(entry("master", 0, F.lit(None).cast("string")), F.when(F.col(f"{kind}_in_shard1"), entry("primary", 1, name)),
+                      F.when(F.col(f"{kind}_in_shard2"), entry("primary", 2, name)),
+                      F.when(F.col(f"{kind}_in_secondary"), entry("secondary", 1, name)))
+    long = m.select("row_pos", F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    numbered = ordinal(long, ["part", "row_pos"], ["column"], position="row_pos")
+    return numbered.groupBy("pos").agg(F.max(F.when(F.col("column") == "primary", F.col("name"))).alias("primary"),
+                                       F.max(F.when(F.col("column") == "secondary", F.col("name"))).alias("secondary"))
 
 
 def full_name_match_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +155,7 @@ def shard_match_lists(spark: SparkSession, folder: str) -> DataFrame:
     long = parts[0]
     for p in parts[1:]:
         long = long.unionByName(p)
-    return ordinal(long, ["row_pos"], partition_by=["source", "shard", "kind"]).select(
+    return ordinal(long, ["row_pos"], ["source", "shard", "kind"], position="row_pos").select(
         "source", "shard", "kind", "row_pos", "name", "pos")
 
 
@@ -230,7 +236,7 @@ def load_master_list(spark: SparkSession, folder: str) -> DataFrame:
     """The master list typed, in sheet order, with short names and the rank among repeats."""
     master = master_table(spark, folder)
     named = master.where(F.col("sci_name").isNotNull()).select("row_pos", "sci_name")
-    ranks = ordinal(named, ["row_pos"], partition_by=["sci_name"], name="dup_rank").select(
+    ranks = ordinal(named, ["row_pos"], ["sci_name"], "dup_rank", "row_pos").select(
         "row_pos", F.col("dup_rank").cast("int").alias("dup_rank"))
     return master.join(ranks, "row_pos", "left").select(
         "row_pos", "common_name", "sci_name", "species_id",

@@ -27,9 +27,20 @@ def test_ordinal_matches_row_number(spark):
     assert got == want
 
 
+def test_positions_in_a_file_number_the_rows_with_one_shuffle(spark):
+    df = _table(spark).repartition(7)
+    w = Window.partitionBy("g").orderBy("row_pos")
+    want = {r.row_pos: r.pos for r in df.select("row_pos", F.row_number().over(w).alias("pos")).collect()}
+    numbered = ordinal(df, ["row_pos"], ["g"], position="row_pos")
+    assert {r.row_pos: r.pos for r in numbered.collect()} == want
+    (end,) = ordinal(df, ["row_pos"], position="row_pos").agg(F.count_if(F.col("pos") == F.col("row_pos") + 1)).first()
+    assert end == 30000
+
+
 def test_prior_max_matches_window(spark):
     df = _table(spark).withColumn("v", F.when(F.col("row_pos") % 11 == 0, F.lit(None)).otherwise(F.col("v")))
     got = {r.row_pos: r.prior_max for r in prior_max(df, "v", ["row_pos"], partition_by=["g"]).collect()}
     w = Window.partitionBy("g").orderBy("row_pos").rowsBetween(Window.unboundedPreceding, -1)
     want = {r.row_pos: r.m for r in df.select("row_pos", F.max("v").over(w).alias("m")).collect()}
     assert got == want
+    assert {r.row_pos: r.prior_max for r in prior_max(df, "v", ["row_pos"], ["g"], position="row_pos").collect()} == want
