@@ -65,3 +65,9 @@ def test_suggestion_ranks_are_dense(spark, tiny):
                 last = (d, s)
             expected.append(rank)
         assert [e[2] for e in entries] == expected
+
+
+def test_deletion_keys_are_not_broadcast(spark, tiny):
+    plan = search.name_match_suggestions(spark, tiny)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join [_key" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
