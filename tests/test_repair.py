@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rangekit.operators.repair import group_rings, is_sound, region_area, repair
+from rangekit.operators.repair import as_arrays, as_column, as_rows, group_rings, is_sound, region_area, repair, repair_shapes
 from rangekit.operators.slabs import point_in_ring
 from rangekit.plans.ranges import repair_geometries
 
@@ -61,6 +61,16 @@ def test_tangled_rings_keep_their_region():
             assert covers(made, x, y) == covers(polygons, x, y)
 
 
+def test_a_column_is_repaired_like_its_shapes():
+    draw = random.Random(5)
+    shapes = [[[SQUARE, HOLE]], [[SQUARE, HOLE + 10]], [], [[]], [[SQUARE], [SQUARE + 2]], [[SQUARE], [HOLE]], [[SQUARE[:-1]]], [[SQUARE, HOLE], [HOLE]]]
+    shapes += [[[ring(*[(draw.randrange(9), draw.randrange(9)) for _ in range(draw.randrange(2, 7))])] for _ in range(draw.choice([1, 1, 2]))] for _ in range(300)]
+    column, defective, area = repair_shapes(as_column(shapes))
+    for n, given in enumerate(shapes):
+        made, changed = repair(given)
+        assert (as_rows(as_arrays(column[n])), defective[n]) == (as_rows(made), changed) and area[n] == pytest.approx(region_area(made))
+
+
 def test_flat_lists_of_rings_become_polygons():
     clockwise, island = SQUARE[::-1], ring((1.2, 1.2), (1.5, 1.5), (1.5, 1.2), (1.2, 1.2))
     made = group_rings([HOLE[::-1], clockwise, island, HOLE[::-1] + 20])
