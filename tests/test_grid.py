@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 
 from rangekit.functions.names import expand_synonyms
-from rangekit.operators.grid import area_of, clip, reached_cells
-from rangekit.operators.repair import as_arrays, region_area, repair
+from rangekit.operators.grid import area_of, cells_of_shapes, clip, reached_cells
+from rangekit.operators.repair import as_arrays, as_column, region_area, repair
 from rangekit.plans.ranges import species_richness_grid
 from rangekit.sources.tables import read_primary, read_secondary_raw
 
@@ -47,6 +47,18 @@ def test_cells_equal_those_that_share_area():
         assert reached_cells(polygons, size) == plain_cells(polygons, size)
 
 
+def test_cells_of_a_column_equal_those_of_its_shapes():
+    draw = random.Random(4)
+    square, hole = ring((0, 0), (6, 0), (6, 6), (0, 6), (0, 0)), ring((1, 1), (1, 5), (5, 5), (5, 1), (1, 1))
+    shapes = [[[square, hole]], [], [[square - 3]], [[square + 1e-13]]]
+    for n in range(200):
+        polygons = [[ring(*[(draw.uniform(-5, 5), draw.uniform(-5, 5)) for _ in range(draw.randrange(3, 8))])] for _ in range(draw.choice([1, 2, 3]))]
+        shapes.append(repair([[np.round(r) for r in p] for p in polygons] if n % 2 else polygons)[0])
+    for size in (0.5, 1, 3):
+        found = cells_of_shapes(as_column(shapes), size).tolist()
+        assert sorted(found) == sorted([n, *cell] for n, polygons in enumerate(shapes) for cell in reached_cells(polygons, size))
+
+
 def test_richness_of_given_catalogues(spark, odd):
     primary = read_primary(spark, odd).select("sci_name", "geometry")
     secondary = read_secondary_raw(spark, odd).select("Scientific_Name", "geometry")
