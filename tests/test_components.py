@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
 
-from rangekit.operators.components import part_components
+import numpy as np
+from rangekit.operators.components import local_parts, part_components
+from rangekit.operators.repair import as_column
 from rangekit.plans import ranges
 from rangekit.sources.tables import GEOMETRY, read_primary, read_secondary_raw
 from pyspark.sql import functions as F
@@ -126,3 +129,21 @@ def test_shapes_without_area_are_no_parts(spark, tiny, scratch_dir):
     read_secondary_raw(spark, tiny).where("false").write.parquet(f"{scratch_dir}/range_secondary.parquet")
     shards = primary.where("row_pos = 1").count()
     assert [tuple(r) for r in ranges.range_part_components(spark, scratch_dir).collect()] == [("primary", "Aus bus", 1, shards)]
+
+
+def test_piles_of_shapes_are_linked_like_all_pairs():
+    draw = random.Random(3)
+    shapes = []
+    for n in range(240):
+        x, y, size = draw.randrange(14), draw.randrange(14), draw.choice([1, 1, 1.5, 4])
+        square = np.array([(0, 0), (1, 0), (1, 1), (0, 1), (0, 0)])
+        shapes.append([[square * size + [x, y], *([square * 3.5 + [x + 0.2, y + 0.2]] if size == 4 else [])]] + ([[square * 0.4 + [x + 30, y]]] if n % 9 == 0 else []))
+    column, group, ids = as_column(shapes), np.repeat(np.arange(4), [5, 60, 15, 160]), np.array(draw.sample(range(1000), 240))
+    points = [np.concatenate([r for p in s for r in p]) for s in shapes]
+    found = local_parts(column, np.array([[*p.min(axis=0), *p.max(axis=0)] for p in points]), group, ids)
+    want, plain = ids.copy(), column.to_pylist()
+    links = [(i, j) for i in range(240) for j in range(i) if group[i] == group[j] and _meet(plain[i], plain[j])]
+    for _ in range(240):
+        for i, j in links:
+            want[i] = want[j] = min(want[i], want[j])
+    assert found.tolist() == want.tolist() and len(set(found)) > 8
