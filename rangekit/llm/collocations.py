@@ -1,8 +1,8 @@
 """Phrases of two to five words whose words occur together more often than apart, for each language.
 
-Counting takes two passes over the texts. The first counts words and pairs of neighbouring words by their hash. The
-second sends the words that follow every frequent pair to the task that this leading pair belongs to; an infrequent pair
-is abandoned, with all phrases that hold it. Repeats within a task travel as one row with a number,
+Counting takes two passes over the texts. The first counts words and pairs and triples of neighbouring words by their
+hash. The second sends the words that follow every frequent pair to the task that this leading pair belongs to; an
+infrequent pair or triple is abandoned, with all phrases that hold it. Repeats within a task travel as one row with a number,
 and the few pairs with more rows than a task should take are dealt out by their third word as well.
 
 Each task then sorts pointers to its rows by multikey three-way quicksort: the rows at hand are parted into those whose
@@ -26,7 +26,7 @@ from rangekit.operators.positions import ordinal
 from rangekit.session import saved
 
 LONGEST = 5
-#: Frequent words and pairs that tasks look up in memory, 32 MB; with more of them Spark joins the rows instead.
+#: Frequent words, pairs and triples that tasks look up in memory, 32 MB; with more of them Spark joins the rows instead.
 LOOKED_UP = 1 << 22
 #: Rows that a sorting task takes.
 TASK_ROWS = 1 << 21
@@ -80,7 +80,7 @@ def words_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str,
 
 
 def count_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """mapInArrow body: hashes of words and pairs, with how often each occurs in a run of slices."""
+    """mapInArrow body: hashes of words, pairs and triples, with how often each occurs in a run of slices."""
     gathered: list[np.ndarray] = []
 
     def counted() -> pa.RecordBatch:
@@ -89,7 +89,7 @@ def count_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(many)], ["lead", "many"])
 
     for _, words in words_by_language(batches):
-        gathered += [words.keys(1)[1], words.keys(2)[1]]
+        gathered += [words.keys(size)[1] for size in (1, 2, 3)]
         if sum(map(len, gathered)) > GATHERED:
             yield counted()
     yield counted()
@@ -121,15 +121,15 @@ def route_phrases(known: np.ndarray | None, crowded: np.ndarray):
         for lang, words in words_by_language(batches):
             at2, lead2 = words.keys(2)
             size = words.following
-            if known is not None:  # a frequent phrase has no infrequent pair inside
-                frequent = np.zeros(len(size) + LONGEST, bool)
-                frequent[at2] = _isin(lead2, known)
-                size = 1 + np.logical_and.accumulate([frequent[i : i + len(size)] for i in range(LONGEST - 1)]).sum(axis=0)
+            at3, route = words.keys(3)
+            if known is not None:  # a frequent phrase has no infrequent pair or triple inside
+                pairs, triples = np.zeros((2, len(size) + LONGEST), bool)
+                pairs[at2], triples[at3] = _isin(lead2, known), _isin(route, known)
+                size = 1 + np.logical_and.accumulate([pairs[: len(size)], *[triples[i : i + len(size)] for i in range(LONGEST - 2)]]).sum(axis=0)
             at, lead = words.keys(1)
             parts = [(at, lead, lead, 1, np.ones(len(at), np.int64))]
             hot = _isin(lead2, crowded)
             parts += [(at2[~hot], lead2[~hot], lead2[~hot], 2, size[at2[~hot]]), (at2[hot], lead2[hot], lead2[hot], 2, np.full(hot.sum(), 2))]
-            at3, route = words.keys(3)
             lead = lead2[np.searchsorted(at2, at3)]
             hot = _isin(lead, crowded) & (size[at3] > 2)
             parts.append((at3[hot], lead[hot], route[hot], 3, size[at3[hot]]))
