shard_match_lists: search the catalogues once

Symptom: The query shuffled 104 MB and read 209 MB of shuffled rows for 64,465 rows of result, and its plan had 100 exchanges.
Evidence: Each of the six lists was a branch of a union with its own search of both catalogues, and the numbering of the rows read that union twice.
Fix: The lists come from one row per master name, saved before it is numbered. Names are grouped by full or by short name alone, so queries that use only full names no longer group and join short names.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 963 -> 256 s, shuffle 1.22 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.04 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 115 -> 103 MB; at 6 GB of input CPU 2674 -> 499 s, shuffle 6.68 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.24 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 914 -> 239 s, shuffle 1.09 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.04 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 117 -> 103 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rangekit.functions.names import deletion_keys, fold, normal_form, short_name, whitespace_flags
 from rangekit.operators.matching import catalogue_names, species_lookup
 from rangekit.operators.positions import ordinal
+from rangekit.session import saved
 from rangekit.sources.tables import read_master
 
 LIST_SOURCES = ["primary1", "primary2", "secondary"]
@@ -28,14 +29,14 @@ def named_master(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("short_name", short_name("sci_name")))
 
 
-def presence_by_kind(names: DataFrame) -> DataFrame:
-    """One row per (kind, key): kind 'full' keys are expanded names, 'short' keys their short names."""
-    keyed = names.select(
-        "source", "shard", "row_pos",
-        F.inline(F.array(F.struct(F.lit("full").alias("kind"), F.col("name").alias("key")),
-                         F.struct(F.lit("short").alias("kind"), short_name("name").alias("key")))))
+def presence_by_kind(names: DataFrame, kind: str) -> DataFrame:
+    """One row per key: 'full' keys are expanded names, 'short' keys their short names.
+
+    The key alone names a row, so the planner drops the join with a kind whose columns a query does not read.
+    """
     prim = F.col("source") == "primary"
-    return (keyed.where(F.col("key").isNotNull()).groupBy("kind", "key").agg(
+    keyed = names.withColumn("key", F.col("name") if kind == "full" else short_name("name"))
+    return (keyed.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.max(prim).alias("in_primary"),
         F.max(~prim).alias("in_secondary"),
         F.max(prim & (F.col("shard") == 1)).alias("in_shard1"),
@@ -46,13 +47,12 @@ def presence_by_kind(names: DataFrame) -> DataFrame:
     ))
 
 
-def _attach(master: DataFrame, presence: DataFrame, kind: str, column: str, prefix: str) -> DataFrame:
-    p = presence.where(F.col("kind") == kind).drop("kind")
-    p = p.select(F.col("key").alias(f"_{prefix}_key"),
-                 *[F.col(c).alias(f"{prefix}_{c}") for c in p.columns if c != "key"])
-    out = master.join(p, master[column] == p[f"_{prefix}_key"], "left").drop(f"_{prefix}_key")
+def _attach(master: DataFrame, names: DataFrame, kind: str, column: str) -> DataFrame:
+    p = presence_by_kind(names, kind)
+    p = p.select(*[F.col(c).alias(f"_{kind}_key" if c == "key" else f"{kind}_{c}") for c in p.columns])
+    out = master.join(p, master[column] == p[f"_{kind}_key"], "left").drop(f"_{kind}_key")
     for flag in ["in_primary", "in_secondary", "in_shard1", "in_shard2"]:
-        out = out.withColumn(f"{prefix}_{flag}", F.coalesce(F.col(f"{prefix}_{flag}"), F.lit(False)))
+        out = out.withColumn(f"{kind}_{flag}", F.coalesce(F.col(f"{kind}_{flag}"), F.lit(False)))
     return out
 
 
@@ -61,11 +61,10 @@ def match_table(spark: SparkSession, folder: str, named_only: bool = True) -> Da
 
     Only named rows unless ``named_only`` is false; an unnamed row matches nothing.
     """
-    presence = presence_by_kind(catalogue_names(spark, folder))
+    names = catalogue_names(spark, folder)
     m = (named_master(spark, folder) if named_only
          else master_table(spark, folder).withColumn("short_name", short_name("sci_name")))
-    m = _attach(m, presence, "full", "sci_name", "full")
-    return _attach(m, presence, "short", "short_name", "short")
+    return _attach(_attach(m, names, "full", "sci_name"), names, "short", "short_name")
 
 
 def coverage_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,19 +141,17 @@ def short_name_match_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_match_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Long table of full and short matches per (source, shard), numbered in master order."""
-    m = match_table(spark, folder)
-    parts = []
-    for kind in ["full", "short"]:
-        value = "sci_name" if kind == "full" else "short_name"
-        for source, shard, flag in [("primary", 1, "in_shard1"), ("primary", 2, "in_shard2"),
-                                    ("secondary", 1, "in_secondary")]:
-            parts.append(m.where(F.col(f"{kind}_{flag}")).select(
-                F.lit(source).alias("source"), F.lit(shard).alias("shard"), F.lit(kind).alias("kind"),
-                "row_pos", F.col(value).alias("name")))
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
+    """Long table of full and short matches per (source, shard), numbered in master order.
+
+    The numbering reads its rows twice, so the matches are saved first: the catalogues are searched once.
+    """
+    lists = [(kind, value, source, shard, f"{kind}_{flag}")
+             for kind, value in [("full", "sci_name"), ("short", "short_name")]
+             for source, shard, flag in [("primary", 1, "in_shard1"), ("primary", 2, "in_shard2"), ("secondary", 1, "in_secondary")]]
+    m = match_table(spark, folder).select("row_pos", "sci_name", "short_name", *[flag for *_, flag in lists]).transform(saved)
+    entries = [F.when(F.col(flag), F.struct(F.lit(source).alias("source"), F.lit(shard).alias("shard"), F.lit(kind).alias("kind"), F.col(value).alias("name")))
+               for kind, value, source, shard, flag in lists]
+    long = m.select("row_pos", F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull())))
     return ordinal(long, ["row_pos"], ["source", "shard", "kind"], position="row_pos").select(
         "source", "shard", "kind", "row_pos", "name", "pos")
 
@@ -174,7 +171,7 @@ def matched_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_match_position(spark: SparkSession, folder: str) -> DataFrame:
     """Per master row: first record position carrying its name in shard 1, shard 2, secondary."""
-    presence = presence_by_kind(catalogue_names(spark, folder)).where(F.col("kind") == "full")
+    presence = presence_by_kind(catalogue_names(spark, folder), "full")
     master = master_table(spark, folder).select("row_pos", "sci_name")
     return master.join(presence, master["sci_name"] == presence["key"], "left").select(
         "row_pos", "sci_name", F.col("first_shard1").alias("shard1_pos"),
