shard_match_lists: number rows where they were sorted

Symptom: Rows that get a position, as in shard_match_lists, were shuffled twice: to be numbered, and again to be joined with the lengths of earlier buckets.
Evidence: The join compared each group column null-safely, which Spark deals out by other keys than those of the window.
Fix: Group and bucket are one struct, equal also where fields are null, so window and join share one shuffle. This holds for all queries that number rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 963 -> 256 s, shuffle 1.22 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.04 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 115 -> 103 MB; at 6 GB of input CPU 2674 -> 499 s, shuffle 6.68 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.24 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 914 -> 239 s, shuffle 1.09 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.04 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 117 -> 103 MB.

@@ -11,6 +11,8 @@ bucket depends on the data only, so every branch of the plan that recomputes it
 
 The length of a bucket is read off its last row, taken with all its columns: both branches of the
 plan then read the same columns in the same order, and Spark shuffles and sorts the rows once.
+Group and bucket travel as one struct, ``_part``: structs with nulls in the same places are equal, so
+the join with the earlier buckets finds the rows where the window left them.
 """
 
 from __future__ import annotations
@@ -29,6 +31,10 @@ def _as_cols(cols: Sequence) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
+def _columns(df: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in df.columns]
+
+
 def _with_bucket(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -62,24 +68,24 @@ def _with_bucket(df: DataFrame, sort_cols: list[Column]) -> DataFrame:
 
 
 def _numbered(df: DataFrame, order: Sequence, groups: list[str], position: str | None, marks: dict[str, Callable]) -> tuple[DataFrame, DataFrame]:
-    """Rows with ``_bucket``, ``_idx`` (their number in it) and the window columns ``marks``, and the last row of each bucket."""
+    """Rows with ``_part``, ``_idx`` (their number in it) and the window columns ``marks``, and the last row of each bucket."""
     if position is None:
         t = _with_bucket(df, _as_cols(groups) + _as_cols(order))
     else:
         lead = list(order)[:list(order).index(position)]
         t = df.withColumn("_bucket", F.struct(*lead, F.floor(F.col(position) / F.lit(BUCKET_POSITIONS)).alias("_stretch")))
-    local = Window.partitionBy(*groups, "_bucket").orderBy(*_as_cols(order))
-    t = t.select("*", F.row_number().over(local).alias("_idx"), *[m(local).alias(k) for k, m in marks.items()])
-    last = t.groupBy(*groups, "_bucket").agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in t.columns]), "_idx").alias("_last"))
+    t = t.withColumn("_part", F.struct(*groups, "_bucket")).drop("_bucket")
+    local = Window.partitionBy("_part").orderBy(*_as_cols(order))
+    t = t.select("*", F.row_number().over(local).alias("_idx"), *[m(local).alias(k) for k, m in marks.items()]).drop(*groups)
+    last = t.groupBy("_part").agg(F.max_by(F.struct(*_columns(t)), "_idx").alias("_last"))
     return t, last
 
 
 def _with_earlier(t: DataFrame, last: DataFrame, groups: list[str], earlier: Column) -> DataFrame:
     """Add ``_before``: the aggregate ``earlier`` of the last rows of all earlier buckets of the group."""
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = last.select(*[F.col(g).alias(f"_of_{g}") for g in groups], F.col("_bucket").alias("_of_bucket"), earlier.over(before).alias("_before"))
-    same = [t[g].eqNullSafe(F.col(f"_of_{g}")) for g in groups] + [t["_bucket"].eqNullSafe(F.col("_of_bucket"))]
-    return t.join(per_bucket, same).drop("_of_bucket", *[f"_of_{g}" for g in groups])
+    before = Window.partitionBy(*[F.col("_part")[g] for g in groups]).orderBy(F.col("_part")["_bucket"]).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = last.select(F.col("_part").alias("_of_part"), earlier.over(before).alias("_before"))
+    return t.join(per_bucket, t["_part"] == F.col("_of_part")).withColumns({g: F.col("_part")[g] for g in groups}).drop("_part", "_of_part")
 
 
 def ordinal(df: DataFrame, order: Sequence, partition_by: Sequence[str] = (), name: str = "pos", position: str | None = None) -> DataFrame:
@@ -91,7 +97,7 @@ def ordinal(df: DataFrame, order: Sequence, partition_by: Sequence[str] = (), na
     groups = list(partition_by)
     t, last = _numbered(df, order, groups, position, {})
     out = _with_earlier(t, last, groups, F.sum("_last._idx"))
-    return out.withColumn(name, F.coalesce("_before", F.lit(0)) + F.col("_idx")).drop("_bucket", "_idx", "_before")
+    return out.withColumn(name, F.coalesce("_before", F.lit(0)) + F.col("_idx")).select(*_columns(df), name)
 
 
 def prior_max(df: DataFrame, value: str, order: Sequence, partition_by: Sequence[str] = (),
@@ -106,4 +112,4 @@ def prior_max(df: DataFrame, value: str, order: Sequence, partition_by: Sequence
     marks = {"_local": lambda w: F.max(value).over(w.rowsBetween(start, -1)), "_upto": lambda w: F.max(value).over(w.rowsBetween(start, 0))}
     t, last = _numbered(df, order, groups, position, marks)
     out = _with_earlier(t, last, groups, F.max("_last._upto"))
-    return out.withColumn(name, F.greatest("_local", "_before")).drop("_bucket", "_idx", "_before", *marks)
+    return out.withColumn(name, F.greatest("_local", "_before")).select(*_columns(df), name)

@@ -37,6 +37,17 @@ def test_positions_in_a_file_number_the_rows_with_one_shuffle(spark):
     assert end == 30000
 
 
+def test_numbered_rows_stay_where_the_window_left_them(spark):
+    df = _table(spark).repartition(7).withColumn("g", F.when(F.col("g") != "5", F.col("g")))
+    w = Window.partitionBy("g").orderBy("row_pos")
+    want = {tuple(r) for r in df.select("*", F.row_number().over(w).alias("pos")).collect()}
+    numbered = ordinal(df, ["row_pos"], ["g"], position="row_pos")
+    assert {tuple(r) for r in numbered.collect()} == want
+    joined = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    rows = [line for line in joined.splitlines() if "Exchange hashpartitioning" in line and "_part" in line]
+    assert len(rows) == 2  # one for each side of the join; Spark reuses the second
+
+
 def test_prior_max_matches_window(spark):
     df = _table(spark).withColumn("v", F.when(F.col("row_pos") % 11 == 0, F.lit(None)).otherwise(F.col("v")))
     got = {r.row_pos: r.prior_max for r in prior_max(df, "v", ["row_pos"], partition_by=["g"]).collect()}
