name_match_suggestions: make deletion keys from consonants

Symptom: The query shuffled 207 MB to suggest 295 names, and most of its CPU time went into the keys that close names share.
Evidence: Every catalogue name gave about 400 keys, 12.8 million rows in all, as their number grows with the square of the name's length.
Fix: Keys are made from the consonants of a name, once for all names that share them. Texts within two edits have consonants within two edits, so no pair is lost, and the exact distance is checked as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 803 -> 405 s, shuffle 2.42 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 353 -> 218 MB; at 6 GB of input CPU 2500 -> 1054 s, shuffle 10.67 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.29 GB, longest task 100 -> 17 s, peak JVM execution memory of a task 319 -> 340 MB; with hot keys, at 1 GB of input CPU 801 -> 416 s, shuffle 2.37 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 33 -> 8 s, peak JVM execution memory of a task 319 -> 218 MB.

@@ -146,6 +146,15 @@ def fold(name) -> Column:
     return F.lower(F.regexp_replace(_col(name), r"(?U)^\s+|\s+$", ""))
 
 
+def consonants(text) -> Column:
+    """Text without the vowels a, e, i, o, u and without spaces.
+
+    An edit of a text changes at most one character of what is left, so two texts within some
+    number of edits of each other have consonants within as many.
+    """
+    return F.translate(_col(text), "aeiou ", "")
+
+
 def _drop_each(texts: Column) -> Column:
     """Every string made by deleting one character (code point) from one of ``texts``."""
     return F.flatten(F.transform(texts, lambda s: F.transform(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rangekit.functions.names import deletion_keys, fold, normal_form, short_name, whitespace_flags
+from rangekit.functions.names import consonants, deletion_keys, fold, normal_form, short_name, whitespace_flags
 from rangekit.operators.matching import catalogue_names, species_lookup
 from rangekit.operators.positions import ordinal
 from rangekit.session import saved
@@ -336,22 +336,23 @@ def name_match_suggestions(spark: SparkSession, folder: str, max_distance: int =
     ``levenshtein`` then gives the exact distance.  Names equal after folding (distance 0) are
     the business of ``near_miss_names`` and are left out here.
 
-    A name has hundreds of keys, so keys and names travel as hashes, and the join is merged: its
-    tables look small to the planner, which would broadcast one of them through the driver.
+    The keys of a text grow with the square of its length, so they are made from the consonants of
+    a name, about half of it, and once for all names that share them.  Keys and consonants travel as
+    hashes, and the join is merged: its tables look small to the planner, which would broadcast one
+    of them through the driver.
     """
-    missed = unmatched_species(spark, folder).withColumn("_fold", fold("sci_name"))
+    missed = unmatched_species(spark, folder).withColumn("_fold", fold("sci_name")).withColumn("_fhash", F.xxhash64(consonants("_fold")))
     names = (catalogue_names(spark, folder).where(F.col("name").isNotNull())
              .groupBy("name").agg(F.array_sort(F.collect_set("source")).alias("sources"))
-             .withColumn("_cfold", fold("name")))
+             .withColumn("_cfold", fold("name")).withColumn("_chash", F.xxhash64(consonants("_cfold"))))
 
-    def keys(rows: DataFrame, text: str, name_hash: str) -> DataFrame:
-        hashes = F.transform(deletion_keys(text, max_distance), lambda key: F.xxhash64(key))
-        return rows.select(text).distinct().select(F.xxhash64(text).alias(name_hash), F.explode(hashes).alias("_key"))
+    def keys(rows: DataFrame, text: str, text_hash: str) -> DataFrame:
+        hashes = F.transform(deletion_keys("_text", max_distance), lambda key: F.xxhash64(key))
+        return rows.select(consonants(text).alias("_text")).distinct().select(F.xxhash64("_text").alias(text_hash), F.explode(hashes).alias("_key"))
 
     close = (keys(missed, "_fold", "_fhash").join(keys(names, "_cfold", "_chash").hint("merge"), "_key")
              .select("_fhash", "_chash").distinct())
-    out = (missed.withColumn("_fhash", F.xxhash64("_fold")).join(close, "_fhash")
-           .join(names.withColumn("_chash", F.xxhash64("_cfold")), "_chash")
+    out = (missed.join(close, "_fhash").join(names, "_chash")
            .withColumn("distance", F.levenshtein("_fold", "_cfold", max_distance))
            .where((F.col("distance") >= 1) & (F.col("distance") <= max_distance))
            .select("row_pos", "sci_name", F.col("name").alias("suggestion"),
