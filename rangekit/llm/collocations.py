@@ -122,26 +122,26 @@ def route_phrases(known: np.ndarray | None, crowded: np.ndarray):
             at2, lead2 = words.keys(2)
             size = words.following
             if known is not None:  # a frequent phrase has no infrequent pair inside
+                found = _isin(lead2, known)
+                at2, lead2 = at2[found], lead2[found]
                 frequent = np.zeros(len(size) + LONGEST, bool)
-                frequent[at2] = _isin(lead2, known)
+                frequent[at2] = True
                 size = 1 + np.logical_and.accumulate([frequent[i : i + len(size)] for i in range(LONGEST - 1)]).sum(axis=0)
             at, lead = words.keys(1)
-            parts = [(at, lead, lead, 1, np.ones(len(at), np.int64))]
             hot = _isin(lead2, crowded)
-            parts += [(at2[~hot], lead2[~hot], lead2[~hot], 2, size[at2[~hot]]), (at2[hot], lead2[hot], lead2[hot], 2, np.full(hot.sum(), 2))]
+            parts = [(at, lead, lead, 1, np.ones(len(at), np.int64)), (at2, lead2, lead2, 2, np.where(hot, 2, size[at2]))]
+            hot &= size[at2] > 2
             at3, route = words.keys(3)
-            lead = lead2[np.searchsorted(at2, at3)]
-            hot = _isin(lead, crowded) & (size[at3] > 2)
-            parts.append((at3[hot], lead[hot], route[hot], 3, size[at3[hot]]))
+            parts.append((at2[hot], lead2[hot], route[np.searchsorted(at3, at2[hot])], 3, size[at2[hot]]))
             rows = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.int64),) * 4]
             for at, lead, route, depth, own in parts:
-                if known is not None:
-                    keep = _isin(lead, known)
-                    at, lead, route, own = at[keep], lead[keep], route[keep], own[keep]
                 total = words.words[at]
                 for i in range(1, LONGEST):
                     total = np.where(own > i, mix(total * _STEP + words.hashes[np.minimum(at + i, len(words.hashes) - 1)]), total)
                 _, first, many = np.unique(total, return_index=True, return_counts=True)
+                if known is not None and depth == 1:  # each word is looked up once
+                    found = _isin(lead[first], known)
+                    first, many = first[found], many[found]
                 rows.append((lead[first].view(np.int64), route[first].view(np.int64), at[first], own[first], np.full(len(first), depth), many))
             lead, route, at, size, depth, many = (np.concatenate(x) for x in zip(*rows))
             phrases = words.phrases(at, size).cast(pa.binary())

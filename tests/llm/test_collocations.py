@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rangekit.llm import collocations as module
-from rangekit.llm.collocations import collocations, document_collocations
+from rangekit.llm.collocations import collocations, count_leads, document_collocations, route_phrases
 
 
 def plain_collocations(rows, least: int, most: int) -> list[tuple]:
@@ -60,6 +62,17 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, looked_up):
     assert sorted(map(tuple, found)) == plain_collocations(rows, 7, 40)
 
 
+def test_each_pair_is_looked_up_once(monkeypatch):
+    texts = pa.RecordBatch.from_pydict({"text": ["the cat of the house of the cat"] * 50, "lang": ["en"] * 50})
+    (leads,) = count_leads(iter([texts]))
+    known, looked_up = np.sort(leads["lead"].to_numpy().view(np.uint64)), []
+    isin = module._isin
+    monkeypatch.setattr(module, "_isin", lambda values, ordered: looked_up.append(len(values) if ordered is known else 0) or isin(values, ordered))
+    (rows,) = route_phrases(known, known[:0])(iter([texts]))
+    assert sum(looked_up) == 7 * 50 + 4  # every place of a pair, and each different word
+    assert {tuple(r.values()) for r in rows.select(["depth", "phrase", "many"]).to_pylist()} >= {(0, b"", 400), (1, b"the", 150), (2, b"the cat of the house", 50), (2, b"the cat", 50)}
+
+
 def test_collocations_of_documents(spark, small):
     rows = [tuple(r) for r in spark.read.parquet(f"{small}/documents.parquet").select("text", "lang").collect()]
     assert sorted(map(tuple, document_collocations(spark, small).collect())) == plain_collocations(rows, 100, 2000)
