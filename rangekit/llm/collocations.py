@@ -232,7 +232,9 @@ def frequent_phrases(texts: DataFrame, least: int = 100) -> DataFrame:
     else:
         routed = texts.mapInArrow(route_phrases(None, crowded), "lead long, route long, lang string, depth int, phrase binary, many long")
         routed = routed.where("lead is null").unionByName(routed.join(leads.select("lead"), "lead", "left_semi"))
-    return routed.drop("lead").repartition(tasks, "route", "lang", "depth").mapInArrow(sort_phrases(least), "lang string, phrase string, many long")
+    # A task's number repeats in the rows that it gets, so it takes less room in the shuffle than the hash that it comes from.
+    task = F.pmod(F.xxhash64("route", "lang", "depth"), F.lit(tasks)).cast("int").alias("task")
+    return routed.select(task, "lang", "depth", "phrase", "many").repartitionById(tasks, "task").mapInArrow(sort_phrases(least), "lang string, phrase string, many long")
 
 
 def collocations(texts: DataFrame, least: int = 100, most: int = 2000) -> DataFrame:

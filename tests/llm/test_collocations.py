@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from rangekit.llm import collocations as module
-from rangekit.llm.collocations import collocations, count_leads, document_collocations, route_phrases
+from rangekit.llm.collocations import collocations, count_leads, document_collocations, frequent_phrases, route_phrases
 
 
 def plain_collocations(rows, least: int, most: int) -> list[tuple]:
@@ -73,6 +73,11 @@ def test_each_pair_is_looked_up_once(monkeypatch):
     assert {tuple(r.values()) for r in rows.select(["depth", "phrase", "many"]).to_pylist()} >= {(0, b"", 400), (1, b"the", 150), (2, b"the cat of the house", 50), (2, b"the cat", 50)}
 
 
+def test_rows_are_sent_with_the_number_of_their_task_only(spark):
+    plan = frequent_phrases(spark.createDataFrame(made_up_texts(), "text string, lang string"), 7)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"AS task#\d+, lang#\d+, depth#\d+, phrase#\d+, many#\d+L\]", plan)
+
+
 def test_collocations_of_documents(spark, small):
     rows = [tuple(r) for r in spark.read.parquet(f"{small}/documents.parquet").select("text", "lang").collect()]
     assert sorted(map(tuple, document_collocations(spark, small).collect())) == plain_collocations(rows, 100, 2000)
